@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same
-from ticketlens.plans import raw_reports, workload
+from ticketlens.plans import model_inputs, raw_reports, workload
 
 CASES = {
     "high_priority_hotspots": (raw_reports.high_priority_hotspots, raw_reports.HIGH_PRIORITY_HOTSPOTS_SQL),
@@ -45,6 +45,17 @@ CASES = {
     "latest_tickets": (workload.latest_tickets, workload.LATEST_TICKETS_SQL),
     "sample_tickets": (workload.sample_tickets, workload.SAMPLE_TICKETS_SQL),
     "pair_histograms": (workload.pair_histograms, workload.PAIR_HISTOGRAMS_SQL),
+    "stratified_split": (model_inputs.stratified_split, model_inputs.STRATIFIED_SPLIT_SQL),
+    "random_split": (model_inputs.random_split, model_inputs.RANDOM_SPLIT_SQL),
+    "chronological_split": (model_inputs.chronological_split, model_inputs.CHRONOLOGICAL_SPLIT_SQL),
+    "date_split": (model_inputs.date_split, model_inputs.DATE_SPLIT_SQL),
+    "stratified_folds": (model_inputs.stratified_folds, model_inputs.STRATIFIED_FOLDS_SQL),
+    "frequency_encoding": (model_inputs.frequency_encoding, model_inputs.FREQUENCY_ENCODING_SQL),
+    "one_hot_vocabulary": (model_inputs.one_hot_vocabulary, model_inputs.ONE_HOT_VOCABULARY_SQL),
+    "standardize_stats": (model_inputs.standardize_stats, model_inputs.STANDARDIZE_STATS_SQL),
+    "class_weights": (model_inputs.class_weights, model_inputs.CLASS_WEIGHTS_SQL),
+    "majority_baseline_metrics": (model_inputs.majority_baseline_metrics, model_inputs.MAJORITY_BASELINE_METRICS_SQL),
+    "majority_baseline_macro": (model_inputs.majority_baseline_macro, model_inputs.MAJORITY_BASELINE_MACRO_SQL),
 }
 
 
