@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same
-from ticketlens.plans import model_inputs, raw_reports, workload
+from ticketlens.plans import forecasts, model_inputs, raw_reports, workload
 
 CASES = {
     "high_priority_hotspots": (raw_reports.high_priority_hotspots, raw_reports.HIGH_PRIORITY_HOTSPOTS_SQL),
@@ -56,6 +56,11 @@ CASES = {
     "class_weights": (model_inputs.class_weights, model_inputs.CLASS_WEIGHTS_SQL),
     "majority_baseline_metrics": (model_inputs.majority_baseline_metrics, model_inputs.MAJORITY_BASELINE_METRICS_SQL),
     "majority_baseline_macro": (model_inputs.majority_baseline_macro, model_inputs.MAJORITY_BASELINE_MACRO_SQL),
+    "naive_backtest": (forecasts.naive_backtest, forecasts.NAIVE_BACKTEST_SQL),
+    "category_naive_backtest": (forecasts.category_naive_backtest, forecasts.CATEGORY_NAIVE_BACKTEST_SQL),
+    "future_calendar": (forecasts.future_calendar, forecasts.FUTURE_CALENDAR_SQL),
+    "naive_volume_forecast": (forecasts.naive_volume_forecast, forecasts.NAIVE_VOLUME_FORECAST_SQL),
+    "category_naive_forecast": (forecasts.category_naive_forecast, forecasts.CATEGORY_NAIVE_FORECAST_SQL),
 }
 
 

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlens.operators.joins import join_keys
 from ticketlens.session import checkpoint_dir
 
 _POSITION_MASK = (1 << 33) - 1
@@ -84,10 +85,9 @@ def row_number_within(
     )
     if not group_cols:
         return numbered.withColumnRenamed("__global", name)
+    # One row per group; groups are few (classes, columns), so the side is broadcast.
     firsts = numbered.groupBy(*group_cols).agg(F.min("__global").alias("__first"))
-    joined = numbered.join(F.broadcast(firsts), [numbered[c].eqNullSafe(firsts[c]) for c in group_cols])
-    for c in group_cols:
-        joined = joined.drop(firsts[c])
+    joined = join_keys(numbered, F.broadcast(firsts), group_cols)
     return joined.withColumn(name, F.col("__global") - F.col("__first")).drop("__global", "__first")
 
 
@@ -120,11 +120,7 @@ def exact_quantiles(
     needed = F.lit(False)
     for i in range(len(probs)):
         needed = needed | (F.col("__r") == F.col(f"__lo{i}")) | (F.col("__r") == F.col(f"__hi{i}"))
-    cond = [ranked[c].eqNullSafe(targets[c]) for c in group_cols]
-    picked = ranked.join(F.broadcast(targets), cond)
-    for c in group_cols:
-        picked = picked.drop(targets[c])
-    picked = picked.filter(needed)
+    picked = join_keys(ranked, F.broadcast(targets), group_cols).filter(needed)
     aggs = [F.first("n").alias("n")]
     for i in range(len(probs)):
         lo = F.max(F.when(F.col("__r") == F.col(f"__lo{i}"), F.col("__v")))

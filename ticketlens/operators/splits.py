@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions.hashing import DEFAULT_SEED, hash_prefix_int, seeded_hash
+from ticketlens.operators.joins import join_keys
 from ticketlens.operators.ranking import global_row_number, row_number_within
 
 
@@ -21,7 +22,7 @@ def stratified_split(df: DataFrame, label: str, test_share: float = 0.2, id_col:
     ranked = row_number_within(keyed, [label], [F.col("__h"), F.col(id_col)], "__rank")
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("__n"))
     # One row per class: a tiny broadcast side.
-    joined = ranked.join(F.broadcast(sizes), ranked[label].eqNullSafe(sizes[label])).drop(sizes[label])
+    joined = join_keys(ranked, F.broadcast(sizes), [label])
     n_test = F.ceil(F.col("__n") * F.lit(test_share))
     return joined.withColumn("split", F.when(F.col("__rank") < n_test, "test").otherwise("train")).drop(
         "__h", "__rank", "__n"

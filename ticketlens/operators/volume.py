@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.times import month_name, weekday_name
+from ticketlens.operators.joins import join_keys
 
 # A Monday, used to name weekday indexes 0..6 from the calendar.
 _A_MONDAY = "2024-01-01"
@@ -216,18 +217,6 @@ def split_cut(series: DataFrame, keys: Sequence[str] = (), ratio: float = 0.8) -
     return spans.withColumn("cut_date", cut)
 
 
-def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a per-key table (one row per key) onto ``left``; null keys match each other."""
-    keys = list(keys)
-    if not keys:
-        return left.withColumn("__k", F.lit(0)).join(right.withColumn("__k", F.lit(0)), "__k", how).drop("__k")
-    cond = [left[k].eqNullSafe(right[k]) for k in keys]
-    out = left.join(right, cond, how)
-    for k in keys:
-        out = out.drop(right[k])
-    return out
-
-
 def date_split(series: DataFrame, keys: Sequence[str] = (), ratio: float = 0.8) -> DataFrame:
     """'train' up to first + floor(ratio * days spanned), per key; the rest 'test'."""
     cuts = split_cut(series, keys, ratio).select(*keys, "cut_date")
