@@ -187,7 +187,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return long.select(
         "s.col_a",
         "s.col_b",
-        F.when(F.col("s.n_pairs") >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))).alias("corr"),
+        # greatest/least skip nulls, so the clamp applies only to a defined correlation.
+        F.when((F.col("s.n_pairs") >= 2) & corr.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))).alias("corr"),
         F.col("s.n_pairs").cast("long").alias("n_pairs"),
     )
 
