@@ -76,41 +76,42 @@ def boosted_lag_backtest(series: DataFrame, keys: Sequence[str] = (), ratio: flo
     )
 
 
-def _last_seven(arr):
-    """The last (up to) seven entries; ``slice`` with a negative start would give [] for shorter arrays."""
-    return F.slice(arr, F.greatest(F.size(arr) - 6, F.lit(1)), 7)
-
-
 def recursive_forecast(model: PipelineModel, series: DataFrame, keys: Sequence[str] = (), horizon: int = 180,
-                       checkpoint_every: int = 10) -> DataFrame:
+                       checkpoint_every: int = 7) -> DataFrame:
     """Forecast ``horizon`` days per series by feeding predictions back as lags.
 
-    State is one row per series holding the last seven volumes (actual, then
-    predicted); each step is one ``model.transform`` over all series.
+    State is one row per series with the last seven volumes as scalar columns
+    ``__v1`` (yesterday) .. ``__v7`` (a week ago), actual at first and then
+    predicted; each step is one ``model.transform`` over all series and
+    shifts the columns by one.  Every column of a step refers to the previous
+    step at most once or twice, and a checkpoint every few steps keeps plans
+    small.
     """
     if horizon < 1:
         raise ValueError("horizon must be at least 1")
     frame, k = with_series_key(series, keys)
     spark = series.sparkSession
     checkpoint_dir(spark)
-    ends = frame.groupBy(*k).agg(F.max("date").alias("__last"))
-    # Only the last seven days of each series are collected: a bounded list per series.
+    ends = frame.groupBy(*k).agg(F.max("date").alias("__last"), F.min("date").alias("__first"))
+    # Only the last seven days of each series are gathered: a bounded amount per series.
     tail = join_keys(frame, ends, k).filter(F.col("date") > F.date_sub("__last", 7))
-    last = tail.groupBy(*k).agg(
+    firsts = tail.groupBy(*k).agg(F.min_by("incident_volume", "date").cast("double").alias("__oldest"))
+    lags = tail.groupBy(*k).agg(
         F.first("__last").alias("__last"),
-        F.array_sort(F.collect_list(F.struct("date", F.col("incident_volume").cast("double").alias("v")))).alias("__tail"),
+        *[F.max(F.when(F.col("date") == F.date_sub("__last", i - 1), F.col("incident_volume"))).cast("double")
+          .alias(f"__v{i}") for i in range(1, 8)],
     )
-    state = last.select(*k, "__last", F.transform("__tail", lambda s: s["v"]).alias("__hist"),
-                        F.array().cast("array<double>").alias("__out"))
+    state = join_keys(lags, firsts, k)
+    # Days before a short series started repeat its oldest known volume.
+    state = state.select(*k, "__last", *[F.coalesce(f"__v{i}", "__oldest").alias(f"__v{i}") for i in range(1, 8)],
+                         F.array().cast("array<double>").alias("__out"))
     for step in range(1, horizon + 1):
-        feats = state.withColumns(
-            {"lag_1": F.element_at("__hist", -1),
-             "lag_7": F.coalesce(F.try_element_at("__hist", F.lit(-7)), F.element_at("__hist", 1))}
-        )
-        pred = model.transform(feats).select(*k, "__last", "__hist", "__out", "prediction")
+        feats = state.withColumns({"lag_1": F.col("__v1"), "lag_7": F.col("__v7")})
+        pred = model.transform(feats)
         state = pred.select(
             *k, "__last",
-            _last_seven(F.concat("__hist", F.array("prediction"))).alias("__hist"),
+            F.col("prediction").alias("__v1"),
+            *[F.col(f"__v{i - 1}").alias(f"__v{i}") for i in range(2, 8)],
             F.concat("__out", F.array("prediction")).alias("__out"),
         )
         if step % checkpoint_every == 0:

@@ -49,7 +49,11 @@ def design(frame: DataFrame) -> DataFrame:
     knots = [F.round(F.lit(j / N_CHANGEPOINTS) * (hist - 1)) / F.col("span_days") for j in range(1, N_CHANGEPOINTS + 1)]
     days = F.unix_date("date").cast("double")
     feats = [F.lit(1.0), t] + [F.greatest(F.lit(0.0), t - c) for c in knots]
-    feats += _fourier(days, 7.0, WEEKLY_ORDER) + _fourier(days, 365.25, YEARLY_ORDER)
+    # As in the original method, a seasonality is only fitted with at least two full cycles of history.
+    weekly_on = (F.col("span_days") >= 14).cast("double")
+    yearly_on = (F.col("span_days") >= 730).cast("double")
+    feats += [f * weekly_on for f in _fourier(days, 7.0, WEEKLY_ORDER)]
+    feats += [f * yearly_on for f in _fourier(days, 365.25, YEARLY_ORDER)]
     return frame.withColumn("__x", F.array(*[f.cast("double") for f in feats]))
 
 
