@@ -107,3 +107,20 @@ def test_snapshot_rerun_replaces(spark, small_dir):
     first = ingest.extract_ticket_snapshot(spark, small_dir).count()
     second = ingest.extract_ticket_snapshot(spark, small_dir).count()
     assert first == second
+
+
+def test_read_ticket_csv_types_and_tokens(spark, tmp_path):
+    # Made-up snapshot file: one ticket with a labelled urgency, a "4.0" priority and missing-value tokens.
+    header = ",".join(TICKET_COLUMNS)
+    values = ["IM1", "CI1", "application", "web", "WBS1", "Closed", "4", "4 - Low", "4.0", "0.5", "incident",
+              "KM1", "closed", "NA", "01-02-2021 10:00", "", "01-02-2021 11:00", "N/A", "1.25", "Other", "2",
+              '"SD1;SD2"', "#N/A", "nan", "NULL"]
+    path = tmp_path / "snap"
+    path.mkdir()
+    (path / "part.csv").write_text(header + "\n" + ",".join(values) + "\n")
+    from ticketlens.sources.snapshot import read_ticket_csv
+
+    row = read_ticket_csv(spark, str(path)).first()
+    assert row.priority == 4 and row.no_of_reassignments is None and row.reopen_time is None
+    assert row.close_time is None and row.handle_time_hrs == 1.25 and row.related_interaction == "SD1;SD2"
+    assert row.no_of_related_incidents is None and row.related_change is None and row.urgency == "4 - Low"
