@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlens.operators.keys import drop_series_key, with_series_key
 from ticketlens.operators.volume import date_split, join_keys
 
 
@@ -18,9 +19,9 @@ def naive_backtest(series: DataFrame, keys: Sequence[str] = (), ratio: float = 0
     """
     keys = list(keys)
     split = date_split(series, keys, ratio)
-    test = split.filter(F.col("split") == "test")
-    w = Window.partitionBy(*keys).orderBy("date")
-    scored = test.withColumn("forecast", F.lag("incident_volume", 1).over(w))
+    test, k = with_series_key(split.filter(F.col("split") == "test"), keys)
+    w = Window.partitionBy(*k).orderBy("date")
+    scored = drop_series_key(test.withColumn("forecast", F.lag("incident_volume", 1).over(w)))
     ok = F.col("forecast").isNotNull()
     per_key = scored.groupBy(*keys).agg(
         F.count_if(ok).cast("long").alias("n_scored"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.times import month_name, weekday_name
 from ticketlens.operators.joins import join_keys
+from ticketlens.operators.keys import drop_series_key, with_series_key
 
 # A Monday, used to name weekday indexes 0..6 from the calendar.
 _A_MONDAY = "2024-01-01"
@@ -186,18 +187,22 @@ def lag_and_rolling(series: DataFrame, keys: Sequence[str] = (), lags: Sequence[
     The window is partitioned by the series keys and ordered by date; a series
     is bounded by its calendar, so each window partition stays day-sized.
     """
+    added = not list(keys)
+    series, keys = with_series_key(series, keys)
     w = Window.partitionBy(*keys).orderBy("date")
     cols: dict[str, Column] = {f"lag_{k}": F.lag(value, k).over(w) for k in lags}
     for n in sizes:
         frame = w.rowsBetween(1 - n, 0)
         cols[f"rolling_{n}"] = F.when(F.count(value).over(frame) == n, F.avg(F.col(value).cast("double")).over(frame))
-    return series.withColumns(cols)
+    out = series.withColumns(cols)
+    return drop_series_key(out) if added else out
 
 
 def daily_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Calendar, lag and rolling features; the first 14 days of each series are dropped."""
-    feats = lag_and_rolling(calendar_features(series), keys)
-    w = Window.partitionBy(*keys).orderBy("date")
+    keyed, k = with_series_key(series, keys)
+    feats = lag_and_rolling(calendar_features(keyed), k)
+    w = Window.partitionBy(*k).orderBy("date")
     feats = feats.withColumn("__i", F.row_number().over(w)).filter(F.col("__i") > 14).drop("__i")
     return feats.select(
         *keys, "date", "incident_volume", "day_of_week", "week_of_year", "month", "day", "is_weekend",
