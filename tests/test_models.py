@@ -52,3 +52,17 @@ def test_forest_beats_majority_recall(priority_result):
     board = {r.model: r for r in result.leaderboard.collect()}
     # The majority baseline has recall 0; weighted forests must find some of the planted signal.
     assert board["random_forest"].train_recall > 0.0
+
+
+def test_frequency_encoding_join_path_matches_inline(spark, tmp_path, monkeypatch):
+    from ticketlens.learn import features
+
+    train = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 3.0), (None, 4.0)], "c string, x double")
+    rows = spark.createDataFrame([("a", 1.0), ("b", 2.0), (None, 3.0), ("z", 4.0)], "c string, x double")
+    inline = features.fit_frequency_scaled(train, ["c"], ["x"])
+    monkeypatch.setattr(features, "MAX_INLINE_LEVELS", 0)
+    joined = features.fit_frequency_scaled(train, ["c"], ["x"], str(tmp_path / "freq"))
+    assert "JOIN" in joined.stage.getStatement() and "JOIN" not in inline.stage.getStatement()
+    a = sorted(tuple(r) for r in inline.stage.transform(rows).select("x", "f_c", "f_x").collect())
+    b = sorted(tuple(r) for r in joined.stage.transform(rows).select("x", "f_c", "f_x").collect())
+    assert a == b

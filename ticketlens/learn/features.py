@@ -8,6 +8,7 @@ aggregation over the training rows; only those statistics reach the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,12 @@ def _q(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _d(value: float) -> str:
+    """A Spark SQL double literal (a bare decimal literal would be typed DECIMAL)."""
+    v = float(value)
+    return (repr(v) if math.isfinite(v) else "0.0") + "D"
+
+
 def _col(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -43,7 +50,7 @@ def _scale_exprs(train: DataFrame, exprs: dict[str, str]) -> tuple[list[str], li
     for row in stats:
         mean = 0.0 if row["mean"] is None else float(row["mean"])
         name = f"f_{row['feature']}"
-        out.append(f"(coalesce({exprs[row['feature']]}, {mean!r}) - {mean!r}) / {float(row['scale'])!r} AS {_col(name)}")
+        out.append(f"(coalesce({exprs[row['feature']]}, {_d(mean)}) - {_d(mean)}) / {_d(row['scale'])} AS {_col(name)}")
         names.append(name)
     return out, names
 
@@ -55,7 +62,7 @@ def fit_one_hot_scaled(train: DataFrame, categorical: Sequence[str], numeric: Se
     for row in vocab:
         # Named by position: column names are case-insensitive, levels are not.
         name = f"{row['feature']}_{row['position']}"
-        exprs[name] = f"CASE WHEN {_col(row['feature'])} = {_q(row['level'])} THEN 1.0 ELSE 0.0 END"
+        exprs[name] = f"CASE WHEN {_col(row['feature'])} = {_q(row['level'])} THEN 1.0D ELSE 0.0D END"
     for c in numeric:
         exprs[c] = f"CAST({_col(c)} AS DOUBLE)"
     selects, names = _scale_exprs(train, exprs)
@@ -63,21 +70,39 @@ def fit_one_hot_scaled(train: DataFrame, categorical: Sequence[str], numeric: Se
     return FittedFeatures(stage, names)
 
 
-def fit_frequency_scaled(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> FittedFeatures:
+# Up to this many levels in total, fitted shares are inlined in the SQL stage; beyond it the
+# fitted table is written next to the models and joined, which works for any vocabulary size.
+MAX_INLINE_LEVELS = 5000
+
+
+def fit_frequency_scaled(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str],
+                         table_path: str | None = None) -> FittedFeatures:
     """Categories replaced by their train share (null or unseen 0), unscaled; numeric columns standardised."""
-    table = encoding.fit_frequency_encoding(train, categorical).collect()
-    by_feature: dict[str, list] = {c: [] for c in categorical}
-    for row in table:
-        by_feature[row["feature"]].append((row["value"], float(row["share"])))
-    selects, names = [], []
-    for c in categorical:
-        pairs = ", ".join(f"{_q(v)}, {s!r}" for v, s in sorted(by_feature[c]))
-        lookup = f"try_element_at(map({pairs}), CAST({_col(c)} AS STRING))" if pairs else "NULL"
-        selects.append(f"coalesce({lookup}, 0.0) AS {_col('f_' + c)}")
-        names.append(f"f_{c}")
+    table = encoding.fit_frequency_encoding(train, categorical)
+    n_levels = table.count()
     num_sel, num_names = _scale_exprs(train, {c: f"CAST({_col(c)} AS DOUBLE)" for c in numeric})
-    stage = SQLTransformer(statement="SELECT *, " + ", ".join(selects + num_sel) + " FROM __THIS__")
-    return FittedFeatures(stage, names + num_names)
+    names = [f"f_{c}" for c in categorical]
+    if n_levels <= MAX_INLINE_LEVELS or table_path is None:
+        by_feature: dict[str, list] = {c: [] for c in categorical}
+        for row in table.collect():
+            by_feature[row["feature"]].append((row["value"], float(row["share"])))
+        selects = []
+        for c in categorical:
+            pairs = ", ".join(f"{_q(v)}, {_d(s)}" for v, s in sorted(by_feature[c]))
+            lookup = f"try_element_at(map({pairs}), CAST({_col(c)} AS STRING))" if pairs else "NULL"
+            selects.append(f"coalesce({lookup}, 0.0D) AS {_col('f_' + c)}")
+        statement = "SELECT *, " + ", ".join(selects + num_sel) + " FROM __THIS__"
+    else:
+        table.write.mode("overwrite").parquet(table_path)
+        joins, selects = [], []
+        for i, c in enumerate(categorical):
+            joins.append(
+                f"LEFT JOIN (SELECT value, share FROM parquet.`{table_path}` WHERE feature = {_q(c)}) j{i} "
+                f"ON j{i}.value = CAST(t.{_col(c)} AS STRING)"
+            )
+            selects.append(f"coalesce(j{i}.share, 0.0D) AS {_col('f_' + c)}")
+        statement = "SELECT t.*, " + ", ".join(selects + num_sel) + " FROM __THIS__ t " + " ".join(joins)
+    return FittedFeatures(SQLTransformer(statement=statement), names + num_names)
 
 
 def class_weight_column(train: DataFrame, label: str, scheme: str | None) -> F.Column:

@@ -90,7 +90,8 @@ def search(train: DataFrame, estimator, tuned, combos: list[dict], evaluator, fo
 
 
 def one_vs_rest(base) -> OneVsRest:
-    return OneVsRest(classifier=base, featuresCol="features", labelCol="label", weightCol="weight")
+    """One binary boosted model per class, trained concurrently."""
+    return OneVsRest(classifier=base, featuresCol="features", labelCol="label", weightCol="weight", parallelism=3)
 
 
 def forest() -> RandomForestClassifier:

@@ -85,20 +85,20 @@ def task_rows(spec: TaskSpec, spark: SparkSession, tables_dir: str) -> DataFrame
     return spec.rows(spark, tables_dir).withColumn("label", F.col(spec.label).cast("double"))
 
 
-def fit_features(spec: TaskSpec, train: DataFrame):
+def fit_features(spec: TaskSpec, train: DataFrame, table_path: str | None = None):
     if spec.encoding == "one_hot":
         return fit_one_hot_scaled(train, spec.categorical, spec.numeric)
-    return fit_frequency_scaled(train, spec.categorical, spec.numeric)
+    return fit_frequency_scaled(train, spec.categorical, spec.numeric, table_path)
 
 
 def train_task(spark: SparkSession, tables_dir: str, spec: TaskSpec, size: str = "small",
                only: list[str] | None = None, models_root: str | None = None) -> TaskResult:
     rows = task_rows(spec, spark, tables_dir)
     train = rows.filter(F.col("split") == "train")
-    feats = fit_features(spec, train)
+    root = models_root or output_dir(spark, "models", spec.name)
+    feats = fit_features(spec, train, f"{root}/_frequency_table")
     folded = stratified_folds(train, spec.label)
     prepared = feats.stage.transform(folded).persist()
-    root = models_root or output_dir(spark, "models", spec.name)
     evaluator = MacroF1Evaluator() if spec.multiclass else PositiveRecallEvaluator()
     scored_parts, scores, paths = [], [], {}
     try:

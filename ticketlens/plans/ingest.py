@@ -10,9 +10,12 @@ from ticketlens.sources.tables import read_snapshot_lines, read_tickets
 
 
 def extract_ticket_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the whole extract as a CSV snapshot folder and return the snapshot read back, typed."""
+    """Write the whole extract as a CSV snapshot folder and return the snapshot read back, typed.
+
+    The folder is the job's own output location, so a rerun replaces the previous snapshot.
+    """
     path = output_dir(spark, "ticket_snapshot_csv")
-    snapshot.write_csv_snapshot(read_tickets(spark, tables_dir), path)
+    snapshot.write_csv_snapshot(read_tickets(spark, tables_dir), path, mode="overwrite")
     return snapshot.read_csv_snapshot(spark, path)
 
 

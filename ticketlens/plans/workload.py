@@ -24,7 +24,7 @@ def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a Parquet table (replacing an earlier run) and return the written table."""
+    """Write ``df`` to a job's own output folder (replacing its earlier run) and return the written table."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
