@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.forecasting import naive
+from ticketlens.operators.joins import join_keys
 from ticketlens.plans.workload import CATEGORY_DAILY_SERIES_SQL, DAILY_SERIES_SQL, category_daily_series, daily_series
 
 HORIZON = 180
@@ -171,9 +172,26 @@ def backtest_table(series: DataFrame, keys: list[str]) -> DataFrame:
     for df, protocol in rows:
         df = df.select(*keys, "model", "n_scored", "mae", F.lit(protocol).alias("protocol"))
         out = df if out is None else out.unionByName(df)
-    return out
+    if not keys:
+        return out
+    # Every series gets a row per model, with n_scored 0 where a model could not score any day.
+    names = F.array(*[F.lit(n) for n in ("naive", "seasonal_arima", "trend_seasonal", "boosted_lag")])
+    grid = series.select(*keys).distinct().select(*keys, F.explode(names).alias("model"))
+    protocols = {"naive": rows[0][1], "seasonal_arima": rows[1][1], "trend_seasonal": rows[2][1], "boosted_lag": rows[3][1]}
+    lookup = F.create_map(*[x for k, v in protocols.items() for x in (F.lit(k), F.lit(v))])
+    full = join_keys(grid, out.drop("protocol"), keys + ["model"], "left")
+    return full.select(*keys, "model", F.coalesce("n_scored", F.lit(0)).cast("long").alias("n_scored"), "mae",
+                       F.try_element_at(lookup, F.col("model")).alias("protocol"))
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecasters of the daily series compared by MAE on the last 20% of days."""
     return backtest_table(daily_series(spark, tables_dir), [])
+
+
+def category_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasters compared per asset category by MAE on the last 20% of each category's days.
+
+    Shows which forecaster to trust for which category before planning staff per category.
+    """
+    return backtest_table(category_daily_series(spark, tables_dir), ["ci_cat"])
