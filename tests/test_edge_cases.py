@@ -166,3 +166,14 @@ def test_exact_quantiles_match_interpolation(spark):
     df = spark.createDataFrame([(g, float(v)) for g in ("a", "b") for v in range(1, 5)], "g string, v double")
     rows = {r.g: r for r in exact_quantiles(df, "v", [0.25, 0.75], ["g"]).collect()}
     assert rows["a"].q_0 == pytest.approx(1.75) and rows["b"].q_1 == pytest.approx(3.25) and rows["a"].n == 4
+
+
+def test_day_first_parse_ignores_session_time_zone(spark):
+    # 2:30 on 10 March 2024 does not exist in New York (clocks jump to 3:00); the ticket text must still read 2:30.
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("10-03-2024 2:30",)], "s string")
+        assert df.select(parse_day_first("s")).first()[0] == dt.datetime(2024, 3, 10, 2, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -18,23 +18,22 @@ MONTH_NAMES = [
 ]
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, DAY_FIRST_PATTERN, group).try_cast("int")
-
-
 def parse_day_first(col: str | Column) -> Column:
     """Parse ``d-M-yyyy H:mm`` text into ``timestamp_ntz``; anything else is null.
 
-    Built from the text's parts with ``try_make_timestamp_ntz`` so the result
-    never depends on the session time zone (no daylight-saving gaps), and
-    impossible dates or times (31 February, hour 24) give null instead of
-    raising under ANSI mode.
+    The text is checked against the pattern once; the date part is parsed as
+    a calendar date (impossible dates such as 31 February give null) and the
+    hour and minute are added as an interval (hour 24 gives null).  No step
+    depends on the session time zone, so daylight-saving gaps cannot shift a
+    time, and nothing raises under ANSI mode.
     """
     text = F.col(col) if isinstance(col, str) else col
-    parsed = F.try_make_timestamp_ntz(
-        _part(text, 3), _part(text, 2), _part(text, 1), _part(text, 4), _part(text, 5), F.lit(0)
-    )
-    return F.when(text.rlike(DAY_FIRST_PATTERN), parsed)
+    day = F.try_to_date(F.substring_index(text, " ", 1), "d-M-yyyy")
+    clock = F.substring_index(text, " ", -1)
+    hour = F.substring_index(clock, ":", 1).try_cast("int")
+    minute = F.substring_index(clock, ":", -1).try_cast("int")
+    valid = text.rlike(DAY_FIRST_PATTERN) & (hour < 24) & (minute < 60)
+    return F.when(valid, day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, minute, F.lit(0)))
 
 
 def hours_between(start: str | Column, end: str | Column) -> Column:
