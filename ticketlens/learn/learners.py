@@ -10,9 +10,7 @@ from __future__ import annotations
 
 import itertools
 import random
-from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, OneVsRest, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
@@ -21,25 +19,6 @@ from pyspark.sql import DataFrame
 SEED = 42
 
 
-@dataclass
-class Learner:
-    """A named learner: how to build it, its class weights and its search space."""
-
-    name: str
-    weights: str | None
-    build: object
-    space: dict = field(default_factory=dict)
-    full_space: dict = field(default_factory=dict)
-
-
-def _forest(multiclass: bool = False):
-    return RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight", seed=SEED)
-
-
-def _gbt():
-    return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", seed=SEED, lossType="logistic")
-
-
 def logistic(n_weight: float, multinomial: bool = False) -> LogisticRegression:
     """L2 logistic regression with the objective of C = 1: regParam = 1 / sum of weights, no standardisation."""
     return LogisticRegression(
@@ -49,7 +28,7 @@ def logistic(n_weight: float, multinomial: bool = False) -> LogisticRegression:
 
 
 # Search spaces.  "small" is the default: two candidates and few trees, so a
-# search stays cheap; "full" maps the reference grids onto MLlib parameters.
+# search stays cheap; "full" is the complete grid of each learner mapped onto MLlib parameters.
 FOREST_SMALL = {"numTrees": [20], "maxDepth": [5, 10], "minInstancesPerNode": [1]}
 FOREST_FULL = {"numTrees": [100, 200, 300], "maxDepth": [10, 20, 30], "minInstancesPerNode": [1, 2, 4],
                "featureSubsetStrategy": ["sqrt", "log2"], "bootstrap": [True, False]}
@@ -95,12 +74,10 @@ def one_vs_rest(base) -> OneVsRest:
 
 
 def forest() -> RandomForestClassifier:
-    return _forest()
+    """Class-weighted random forest (weights come from the ``weight`` column)."""
+    return RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight", seed=SEED)
 
 
 def boosted() -> GBTClassifier:
-    return _gbt()
-
-
-def pipeline(stages: list) -> Pipeline:
-    return Pipeline(stages=stages)
+    """Log-loss gradient-boosted trees with row weights."""
+    return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", seed=SEED, lossType="logistic")
