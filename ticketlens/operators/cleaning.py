@@ -29,9 +29,17 @@ def fill_mode(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 
 def fill_quantile(df: DataFrame, col: str, q: float = 0.95, exact: bool = True) -> DataFrame:
-    """Fill nulls of ``col`` with its interpolated ``q`` quantile; large values are not capped."""
-    agg = F.percentile(col, q) if exact else F.percentile_approx(col, q, 10000).cast("double")
-    value = df.agg(agg.alias("q")).select("q").scalar()
+    """Fill nulls of ``col`` with its interpolated ``q`` quantile; large values are not capped.
+
+    The exact quantile comes from a distributed weighted rank of the distinct
+    values; ``exact=False`` uses a bounded ``percentile_approx`` sketch.
+    """
+    from ticketlens.operators.ranking import exact_quantile_value
+
+    if exact:
+        value = exact_quantile_value(df, col, q)
+    else:
+        value = df.agg(F.percentile_approx(col, q, 10000).cast("double").alias("q")).select("q").scalar()
     return df.withColumn(col, F.coalesce(F.col(col), value))
 
 
@@ -54,7 +62,11 @@ def fill_defaults(df: DataFrame) -> DataFrame:
 
 
 def drop_incomplete(df: DataFrame, cols: Iterable[str] = ("impact", "priority")) -> DataFrame:
-    return df.dropna(subset=list(cols))
+    """Drop rows with a null in any of ``cols`` (written as IS NOT NULL so Parquet scans can skip data)."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.filter(cond)
 
 
 def parse_timestamps(df: DataFrame, cols: Iterable[str] = TIME_COLUMNS) -> DataFrame:

@@ -26,13 +26,10 @@ LABEL_COLUMNS = ["high_priority", "routing_class", "rfc_generated", "change_fail
 
 
 def _percentile_scalar(df: DataFrame, col: str, q: float):
-    """Interpolated percentile of ``col`` as a scalar subquery.
+    """Exact interpolated percentile of ``col`` as a scalar, from a distributed rank of its distinct values."""
+    from ticketlens.operators.ranking import exact_quantile_value
 
-    Resolution and closure durations come from minute-resolution timestamps,
-    so the exact aggregate holds at most one entry per distinct minute count:
-    bounded by the calendar span, not by the number of tickets.
-    """
-    return df.agg(F.percentile(col, q).alias("p")).select("p").scalar()
+    return exact_quantile_value(df, col, q)
 
 
 def change_features(clean: DataFrame, fill_q: float = 0.95, slow_q: float = 0.75) -> DataFrame:

@@ -128,3 +128,47 @@ def exact_quantiles(
         aggs.append((lo + (hi - lo) * F.first(f"__fr{i}")).alias(f"q_{i}"))
     out = picked.groupBy(*group_cols).agg(*aggs)
     return out.drop("__all") if ungrouped else out
+
+
+def exact_quantile_value(df: DataFrame, col: str, q: float, partitions: int | None = None):
+    """The exact interpolated ``q`` quantile of ``col`` (position ``q (n - 1)``) as a scalar ``Column``.
+
+    Values are first counted per distinct value (map-side combined), the
+    distinct values are range-partitioned and checkpointed, and each value's
+    count of smaller rows comes from per-partition totals plus a running sum
+    inside its partition.  No task ever holds more than one range of distinct
+    values, unlike the ``percentile`` aggregate whose final task holds them all.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    counts = (
+        df.select(F.col(col).cast("double").alias("__v"))
+        .filter(F.col("__v").isNotNull())
+        .groupBy("__v")
+        .agg(F.count(F.lit(1)).alias("__c"))
+    )
+    ranged = (
+        counts.repartitionByRange(_partitions(df, partitions), "__v")
+        .sortWithinPartitions("__v")
+        .withColumn("__pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    totals = ranged.groupBy("__pid").agg(F.sum("__c").alias("__t"))
+    # One row per partition: a tiny table, so an unpartitioned running sum is cheap.
+    offsets = totals.select(
+        "__pid", F.sum("__t").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)).alias("__off")
+    ).fillna(0, subset=["__off"])
+    inside = Window.partitionBy("__pid").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranged.join(F.broadcast(offsets), "__pid").withColumn(
+        "__before", F.coalesce(F.sum("__c").over(inside), F.lit(0)) + F.col("__off")
+    )
+    n = totals.agg(F.sum("__t").alias("n")).select("n").scalar()
+    pos = F.lit(float(q)) * (n - 1)
+    lo, hi = F.floor(pos), F.ceil(pos)
+
+    def value_at(rank):
+        hit = (F.col("__before") <= rank) & (rank < F.col("__before") + F.col("__c"))
+        return placed.filter(hit).agg(F.max("__v").alias("v")).select("v").scalar()
+
+    lo_v, hi_v = value_at(lo), value_at(hi)
+    return lo_v + (hi_v - lo_v) * (pos - lo)
