@@ -9,7 +9,7 @@ from ticketlens.functions.labels import high_priority, routing_class
 from ticketlens.operators import encoding, splits
 from ticketlens.operators.metrics import binary_metrics, macro_metrics
 from ticketlens.plans.sql_common import CHANGE_FEATURES_CTE, CLEAN_TICKETS_CTE, SEEDED_HASH_SQL
-from ticketlens.plans.workload import ROUTING_CLASS_SQL, change_feature_table, cleaned, ticket_labels
+from ticketlens.plans.workload import ROUTING_CLASS_SQL, change_feature_table, cleaned
 
 # Categorical features of the change tasks, replaced by their train share.
 CHANGE_CATEGORICAL = ["ci_cat", "ci_subcat", "impact", "category", "alert_status", "kb_number"]
@@ -41,7 +41,7 @@ def change_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """80/20 split of cleaned tickets keeping the share of high-priority tickets."""
-    labels = ticket_labels(spark, tables_dir).select("incident_id", "high_priority")
+    labels = cleaned(spark, tables_dir).select("incident_id", high_priority().alias("high_priority"))
     return splits.stratified_split(labels, "high_priority").select("incident_id", "high_priority", "split")
 
 
@@ -60,7 +60,7 @@ STRATIFIED_SPLIT_SQL = (
 
 def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """80/20 split of routing rows by a seeded hash of the ticket id."""
-    labels = ticket_labels(spark, tables_dir).select("incident_id", "routing_class").filter(
+    labels = cleaned(spark, tables_dir).select("incident_id", routing_class().alias("routing_class")).filter(
         F.col("routing_class").isNotNull()
     )
     return splits.random_split(labels).select("incident_id", "routing_class", "split")
