@@ -111,7 +111,9 @@ def train_task(spark: SparkSession, tables_dir: str, spec: TaskSpec, size: str =
             inner = Pipeline(stages=[learners.assembler(feats.feature_cols), est])
             combos = learners.candidates(_spaces(ls.kind, size), ls.n_iter) if tuned is not None else []
             if combos:
-                cv = learners.search(weighted, inner, tuned, combos, evaluator)
+                # One-vs-rest already trains its per-class models concurrently.
+                parallel = 2 if ls.kind == "ovr_boosted" else 4
+                cv = learners.search(weighted, inner, tuned, combos, evaluator, parallelism=parallel)
                 best = cv.bestModel
                 metrics = list(cv.avgMetrics)
                 chosen = max(range(len(metrics)), key=lambda i: metrics[i])
