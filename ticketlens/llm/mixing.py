@@ -21,6 +21,8 @@ KEEP = 0.5
 #: Without given targets, each category's share of tokens is raised to this power, which lifts the rare ones.
 SMOOTHING = 0.7
 ROUNDS, TOLERANCE = 200, 1e-6
+#: Up to so many combinations of categories are sent to all tasks; more are joined by shuffling.
+BROADCAST_CELLS = 50_000
 
 
 def topic(text: Column) -> Column:
@@ -79,6 +81,8 @@ def sampling_plan(documents: DataFrame, targets: Mapping[str, Mapping[str, float
     chance = fit_cells(cells, tokens, wanted) / np.maximum(tokens, 1e-12)
     rows = [(*[r[k] for k in keys], float(p)) for r, p in zip(found, chance)]
     table = documents.sparkSession.createDataFrame(rows, ", ".join(f"{k} string" for k in keys) + ", probability double")
+    if len(rows) <= BROADCAST_CELLS:
+        table = F.broadcast(table)
     place = F.xxhash64(F.lit("mixing"), F.col("doc_id"), F.col("text")) / F.lit(2.0**64) + 0.5
     return (described.drop("probability", "chosen").join(table, keys, "left").drop(*keys)
             .withColumn("chosen", place < F.coalesce("probability", F.lit(0.0))))
