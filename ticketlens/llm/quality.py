@@ -25,8 +25,9 @@ WIDTH, STEP, POOL, FILTERS = 32, 8, 64, 16
 #: Documents with at least this score are kept.
 KEEP_SCORE = 0.3
 #: The training sample: so many passages of each label at most, each of so many characters.
-PASSAGES, PASSAGE_CHARS = 3000, 1500
-EPOCHS, BATCH, RATE = 30, 64, 0.01
+PASSAGES, PASSAGE_CHARS = 1500, 1500
+#: Training takes about so many steps, whatever the size of the sample.
+STEPS, BATCH, RATE = 900, 64, 0.01
 
 
 def _channels() -> np.ndarray:
@@ -87,7 +88,7 @@ def fit(good: list[str], bad: list[str], seed: int = 1) -> QualityModel:
               rng.normal(0, 0.3, FILTERS).astype(np.float32), np.array(0.0, np.float32)]
     first, second, step = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], 0
     steps = max(1, len(data) // BATCH)
-    epochs = max(EPOCHS, -(-1200 // steps)) if steps < 40 else max(6, min(EPOCHS, 2400 // steps))
+    epochs = -(-STEPS // steps)
     for epoch in range(epochs):
         order = rng.permutation(len(data))
         for chosen in np.array_split(order, steps):

@@ -56,9 +56,15 @@ def build_index(documents: DataFrame) -> DataFrame:
         run, "docs array<long>, lengths array<int>, terms array<long>, starts array<int>, places array<int>, counts array<int>")
 
 
-def search_shard(shard: pd.Series, queries: list[tuple[int, np.ndarray, np.ndarray]], mean_length: float,
-                 top: int = TOP) -> Iterator[tuple[int, int, float]]:
-    """``query, document, score`` of the best documents of one shard for each ``(query, terms, weights)``."""
+Best = dict[int, tuple[np.ndarray, np.ndarray]]
+
+
+def search_shard(shard: pd.Series, queries: list[tuple[int, np.ndarray, np.ndarray]], mean_length: float, best: Best,
+                 top: int = TOP) -> None:
+    """Update ``best``, the ids and scores found so far for each ``(query, terms, weights)``, with one shard.
+
+    The k-th score of earlier shards already rules out most blocks of this one.
+    """
     docs, places, counts = shard["docs"], shard["places"], shard["counts"]
     norm = K1 * (1 - B + B * shard["lengths"] / mean_length)
     factors = counts * (K1 + 1) / (counts + norm[places])
@@ -86,7 +92,7 @@ def search_shard(shard: pd.Series, queries: list[tuple[int, np.ndarray, np.ndarr
         order = np.argsort(run_block[run], kind="stable")
         run, weight = run[order], weight[order]
         limits = np.searchsorted(run_block[run], np.arange(blocks + 1))
-        best_docs, best_scores = np.empty(0, np.int64), np.empty(0)
+        best_docs, best_scores = best.get(query, (np.empty(0, np.int64), np.empty(0)))
         visit = np.argsort(-bound, kind="stable")
         step = 4
         while len(visit):
@@ -105,7 +111,7 @@ def search_shard(shard: pd.Series, queries: list[tuple[int, np.ndarray, np.ndarr
             keep = np.lexsort((all_docs, -all_scores))[:top]
             best_docs, best_scores = all_docs[keep], all_scores[keep]
             step = min(step * 2, 64)
-        yield from ((query, int(d), float(s)) for d, s in zip(best_docs, best_scores))
+        best[query] = best_docs, best_scores
 
 
 def _query_rounds(queries: DataFrame) -> list[DataFrame]:
@@ -159,9 +165,12 @@ def top_matches(documents: DataFrame, queries: DataFrame, top: int = TOP) -> Dat
         mean_length = max((totals[1] or 0) / max(totals[0] or 0, 1), 1e-9)
 
         def run(frames: Iterator[pd.DataFrame], ready=ready, mean_length=mean_length) -> Iterator[pd.DataFrame]:
+            best: Best = {}
             for frame in frames:
                 for _, shard in frame.iterrows():
-                    yield pd.DataFrame(search_shard(shard, ready.value, mean_length, top), columns=["query_id", "doc_id", "score"])
+                    search_shard(shard, ready.value, mean_length, best, top)
+            for query, (docs, scores) in best.items():
+                yield pd.DataFrame({"query_id": query, "doc_id": docs, "score": scores})
 
         best = index.mapInPandas(run, "query_id long, doc_id long, score double")
         found = best if found is None else found.unionByName(best)
