@@ -22,7 +22,7 @@ SEED = 42
 def logistic(n_weight: float, multinomial: bool = False) -> LogisticRegression:
     """L2 logistic regression with the objective of C = 1: regParam = 1 / sum of weights, no standardisation."""
     return LogisticRegression(
-        featuresCol="features", labelCol="label", weightCol="weight", maxIter=100, regParam=1.0 / max(n_weight, 1.0),
+        featuresCol="features", labelCol="label", weightCol="weight", maxIter=1000, regParam=1.0 / max(n_weight, 1.0),
         elasticNetParam=0.0, standardization=False, family="multinomial" if multinomial else "binomial",
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.hashing import seeded_hash
@@ -12,7 +12,6 @@ from ticketlens.operators.features import LABEL_COLUMNS
 from ticketlens.operators.features import change_features as change_features_operator
 from ticketlens.operators.features import ticket_labels as ticket_labels_operator
 from ticketlens.operators.profiling import pair_histograms as pair_histograms_operator
-from ticketlens.operators.ranking import global_row_number
 from ticketlens.plans.sql_common import CHANGE_FEATURES_CTE, CLEAN_TICKETS_CTE, SEEDED_HASH_SQL
 from ticketlens.session import output_dir
 from ticketlens.sources.tables import read_tickets
@@ -284,8 +283,9 @@ ORDER BY open_time DESC, incident_id DESC LIMIT 10"""
 def sample_tickets(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """A reproducible sample of exactly ``n`` cleaned tickets (the first ``n`` by seeded hash)."""
     keyed = cleaned(spark, tables_dir).select("incident_id", seeded_hash("incident_id", seed).alias("__h"))
-    numbered = global_row_number(keyed, [F.col("__h")], "__r")
-    return numbered.filter(F.col("__r") < n).select("incident_id", (F.col("__r") + 1).cast("int").alias("sample_rank"))
+    # Only ``n`` rows are left to number, so the unpartitioned window is small.
+    first = keyed.orderBy("__h", "incident_id").limit(n)
+    return first.select("incident_id", F.row_number().over(Window.orderBy("__h", "incident_id")).alias("sample_rank"))
 
 
 SAMPLE_TICKETS_SQL = f"""WITH {CLEAN_TICKETS_CTE}
