@@ -13,9 +13,9 @@ from ticketlens.session import output_dir
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on the labelled ones, rejects."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = quality.train(docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out), "text", "quality")
+    model = quality.train_with_labels(docs, labels.where(~held_out))
     return quality.score(docs, model).where(F.col("score") >= quality.KEEP_SCORE).select(docs.columns)
 
 

@@ -127,6 +127,19 @@ def test_personal_data_equals_regular_expressions(spark):
     assert [r.spans for r in personal_data.span_report(rows).orderBy("doc_id").collect()][1:] == ["", ""]
 
 
+def test_quality_learns_from_a_table_of_labels(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, 40).capitalize() + "." if i % 3 else "#$%& 11 22 " * 20 for i in range(120)]
+    # The first text and label are missing, and one labelled document does not exist.
+    labels = [(0, None), (999, 1), *[(i, int(i % 3 > 0)) for i in range(1, 90)]]
+    documents = table(spark, [None, *texts[1:]])
+    model = quality.train_with_labels(documents, spark.createDataFrame(labels, "doc_id long, quality int"))
+    found = {r.doc_id: r.score for r in quality.score(documents.where("doc_id >= 90"), model).collect()}
+    assert all((score > 0.5) == (i % 3 > 0) for i, score in found.items())
+    none = spark.createDataFrame([], "doc_id long, quality int")
+    assert quality.score(documents, quality.train_with_labels(documents, none)).count() == 120
+
+
 def test_quality_learns_from_examples(spark):
     rng = random.Random(4)
     good = [f"{prose(rng, 80).capitalize()}." for _ in range(120)]

@@ -69,8 +69,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document from a network trained on the labelled four fifths."""
     documents, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labelled = documents.join(labels.select("doc_id", "quality"), "doc_id").where(~held_out)
-    model = quality.train(labelled, "text", "quality")
+    model = quality.train_with_labels(documents, labels.where(~held_out))
     scored = quality.score(documents.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= quality.KEEP_SCORE).cast("int").alias("predicted"))

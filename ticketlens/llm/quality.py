@@ -16,10 +16,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ticketlens.llm.batches import slices
-from ticketlens.llm.sampling import labelled_passages
+from ticketlens.llm.sampling import few_per_label, labelled_passages
 
 WIDTH, STEP, POOL, FILTERS = 32, 8, 64, 16
 #: Documents with at least this score are kept.
@@ -117,6 +118,17 @@ def train(rows: DataFrame, text: str, label: str, passages: int = PASSAGES) -> Q
     return fit(sample.get(1, []) or ["Text."], sample.get(0, []) or ["#"])
 
 
+def train_with_labels(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+                      label: str = "quality", passages: int = PASSAGES) -> QualityModel:
+    """Fit on documents whose labels stand in a table of their own, joined by ``key``.
+
+    About three times as many labels as passages are drawn first, so copies and
+    empty texts can be left out.  They go to the tasks that read the documents; no text is shuffled.
+    """
+    drawn = few_per_label(labels, key, label, 3 * passages)
+    return train(documents.select(key, text).join(F.broadcast(drawn), key), text, label, passages)
+
+
 def probabilities(texts: list[str], model: QualityModel) -> np.ndarray:
     """One probability per text: the mean evidence of its stretches."""
     data, owner = stretches(texts)

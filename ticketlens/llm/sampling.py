@@ -30,3 +30,17 @@ def labelled_passages(rows: DataFrame, text: str, label: str, per_label: int, pa
         if len(picked[row.label]) < per_label:
             picked[row.label].append(row.passage)
     return picked
+
+
+def few_per_label(rows: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
+    """``key, label`` of about ``per_label`` rows of each non-null label, chosen by a hash of the key.
+
+    The result is small enough to send to all tasks whatever the size of
+    ``rows``.  Labels are assumed to be few.
+    """
+    known = rows.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, label)
+    sizes = known.groupBy(label).count().collect()
+    if not sizes:
+        return known
+    share = F.create_map(*[x for value, n in sizes for x in (F.lit(value), F.lit(min(1.0, per_label / n)))])
+    return known.where(F.xxhash64(F.lit("few"), F.col(key)) / F.lit(2.0**64) + 0.5 <= share[F.col(label)])
