@@ -6,9 +6,11 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from ticketlens.learn import features
 from ticketlens.learn.tasks import LearnerSpec, TaskSpec, task_rows, train_task
 from ticketlens.operators.metrics import binary_metrics
 from ticketlens.plans import models
+from ticketlens.sources.tables import read_tickets
 
 
 @pytest.fixture(scope="module")
@@ -54,15 +56,39 @@ def test_forest_beats_majority_recall(priority_result):
     assert board["random_forest"].train_recall > 0.0
 
 
-def test_frequency_encoding_join_path_matches_inline(spark, tmp_path, monkeypatch):
-    from ticketlens.learn import features
-
-    train = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 3.0), (None, 4.0)], "c string, x double")
-    rows = spark.createDataFrame([("a", 1.0), ("b", 2.0), (None, 3.0), ("z", 4.0)], "c string, x double")
-    inline = features.fit_frequency_scaled(train, ["c"], ["x"])
-    monkeypatch.setattr(features, "MAX_INLINE_LEVELS", 0)
-    joined = features.fit_frequency_scaled(train, ["c"], ["x"], str(tmp_path / "freq"))
-    assert "JOIN" in joined.stage.getStatement() and "JOIN" not in inline.stage.getStatement()
-    a = sorted(tuple(r) for r in inline.stage.transform(rows).select("x", "f_c", "f_x").collect())
-    b = sorted(tuple(r) for r in joined.stage.transform(rows).select("x", "f_c", "f_x").collect())
-    assert a == b
+@pytest.mark.parametrize("levels", [10, 10_000])
+def test_frequency_encoding_is_part_of_the_stage(spark, levels):
+    train = spark.range(levels).select(F.concat(F.lit("kb"), "id").alias("kb_number"), F.col("id").cast("double").alias("x"))
+    fitted = features.fit_frequency_scaled(train, ["kb_number"], ["x"])
+    rows = spark.createDataFrame([("kb3", 1.0), ("unseen", 2.0), (None, None)], "kb_number string, x double")
+    found = [r.f_kb_number for r in fitted.stage.transform(rows).collect()]
+    assert found == pytest.approx([1 / levels, 0, 0])
+
+
+def test_gaps_take_training_values(spark):
+    train = spark.createDataFrame([("a", 0.0), ("a", 100.0), ("b", None)], "ci_cat string, closure_hours double")
+    stage = features.fit_frequency_scaled(train, ["ci_cat"], ["closure_hours"]).stage
+    gap, same = stage.transform(spark.createDataFrame([(None, None), ("a", 95.0)], train.schema)).collect()
+    assert (gap.f_ci_cat, gap.f_closure_hours) == (same.f_ci_cat, same.f_closure_hours)
+
+
+def test_every_new_ticket_is_scored_alike_alone_and_in_a_batch(spark, small_dir, tmp_path):
+    saved = {}
+    for task in (models.PRIORITY, models.RFC):
+        spec = TaskSpec(task.name, task.label, False, task.encoding, task.categorical, task.numeric, task.rows,
+                        [LearnerSpec("logistic_regression", "logistic", None)])
+        result = train_task(spark, small_dir, spec, models_root=str(tmp_path / task.name))
+        saved[task.name] = PipelineModel.load(result.model_paths["logistic_regression"])
+        test = saved[task.name].transform(task_rows(spec, spark, small_dir).filter("split = 'test'"))
+        assert binary_metrics(test).first().recall == pytest.approx(result.leaderboard.first().test_recall)
+    tickets = read_tickets(spark, small_dir).limit(40).withColumn("priority", F.lit(None).cast("int")).cache()
+    together = sorted(map(tuple, models.score_tickets(saved, tickets).collect()))
+    assert len(together) == 40 and all(None not in row for row in together)
+    one = together[7][0]
+    assert set(map(tuple, models.score_tickets(saved, tickets.filter(F.col("incident_id") == one)).collect())) == {
+        row for row in together if row[0] == one}
+
+
+def test_scoring_without_models_fails_clearly(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no scoring models"):
+        models.load_scoring_models(spark, str(tmp_path))

@@ -2,8 +2,9 @@
 
 The fitted values are literals in one ``SQLTransformer`` statement: the
 vocabulary (levels after the reference level), each level's train share,
-and each column's train mean and population deviation.  Statistics are one
-aggregation over the training rows; only those statistics reach the driver.
+each column's fill value for gaps, and its train mean and population
+deviation.  All come from the training rows, so a row is encoded the same
+alone or among others; only these statistics reach the driver.
 """
 
 from __future__ import annotations
@@ -17,6 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.operators import encoding
+from ticketlens.operators.ranking import exact_quantile_value
+from ticketlens.schema import MODE_FILLED
+
+# Durations whose gaps take this quantile of the training rows; gaps of other numbers take the mean.
+QUANTILE_FILLED = ["resolution_hours", "closure_hours"]
+FILL_QUANTILE = 0.95
 
 
 def _q(value: str) -> str:
@@ -40,6 +47,25 @@ class FittedFeatures:
     feature_cols: list[str]
 
 
+def _category_exprs(train: DataFrame, categorical: Sequence[str]) -> dict[str, str]:
+    """Each categorical column as text; those that cleaning fills take the commonest train value for a gap."""
+    filled = [c for c in categorical if c in MODE_FILLED]
+    modes = train.agg(*[F.mode(c, True).alias(c) for c in filled]).first().asDict() if filled else {}
+    texts = {c: f"CAST({_col(c)} AS STRING)" for c in categorical}
+    return texts | {c: f"coalesce({texts[c]}, {_q(m)})" for c, m in modes.items() if m is not None}
+
+
+def _number_exprs(train: DataFrame, numeric: Sequence[str]) -> dict[str, str]:
+    """Each numeric column as a double; gaps in durations take a high quantile of the train values."""
+    exprs = {}
+    for c in numeric:
+        exprs[c] = f"CAST({_col(c)} AS DOUBLE)"
+        if c in QUANTILE_FILLED:
+            fill = train.sparkSession.range(1).select(exact_quantile_value(train, c, FILL_QUANTILE)).first()[0]
+            exprs[c] = f"coalesce({exprs[c]}, {_d(fill or 0.0)})"
+    return exprs
+
+
 def _scale_exprs(train: DataFrame, exprs: dict[str, str]) -> tuple[list[str], list[str]]:
     """(select expressions, output names) standardising each raw expression with train statistics."""
     if not exprs:
@@ -58,51 +84,35 @@ def _scale_exprs(train: DataFrame, exprs: dict[str, str]) -> tuple[list[str], li
 def fit_one_hot_scaled(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> FittedFeatures:
     """Dummies for every train level but the first (sorted), plus numeric columns; all standardised."""
     vocab = encoding.fit_one_hot_vocabulary(train, categorical).orderBy("feature", "position").collect()
+    texts = _category_exprs(train, categorical)
     exprs: dict[str, str] = {}
     for row in vocab:
         # Named by position: column names are case-insensitive, levels are not.
         name = f"{row['feature']}_{row['position']}"
-        exprs[name] = f"CASE WHEN {_col(row['feature'])} = {_q(row['level'])} THEN 1.0D ELSE 0.0D END"
-    for c in numeric:
-        exprs[c] = f"CAST({_col(c)} AS DOUBLE)"
+        exprs[name] = f"CASE WHEN {texts[row['feature']]} = {_q(row['level'])} THEN 1.0D ELSE 0.0D END"
+    exprs |= _number_exprs(train, numeric)
     selects, names = _scale_exprs(train, exprs)
     stage = SQLTransformer(statement="SELECT *, " + ", ".join(selects) + " FROM __THIS__")
     return FittedFeatures(stage, names)
 
 
-# Up to this many levels in total, fitted shares are inlined in the SQL stage; beyond it the
-# fitted table is written next to the models and joined, which works for any vocabulary size.
-MAX_INLINE_LEVELS = 5000
-
-
-def fit_frequency_scaled(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str],
-                         table_path: str | None = None) -> FittedFeatures:
-    """Categories replaced by their train share (null or unseen 0), unscaled; numeric columns standardised."""
-    table = encoding.fit_frequency_encoding(train, categorical)
-    n_levels = table.count()
-    num_sel, num_names = _scale_exprs(train, {c: f"CAST({_col(c)} AS DOUBLE)" for c in numeric})
-    names = [f"f_{c}" for c in categorical]
-    if n_levels <= MAX_INLINE_LEVELS or table_path is None:
-        by_feature: dict[str, list] = {c: [] for c in categorical}
-        for row in table.collect():
-            by_feature[row["feature"]].append((row["value"], float(row["share"])))
-        selects = []
-        for c in categorical:
-            pairs = ", ".join(f"{_q(v)}, {_d(s)}" for v, s in sorted(by_feature[c]))
-            lookup = f"try_element_at(map({pairs}), CAST({_col(c)} AS STRING))" if pairs else "NULL"
-            selects.append(f"coalesce({lookup}, 0.0D) AS {_col('f_' + c)}")
-        statement = "SELECT *, " + ", ".join(selects + num_sel) + " FROM __THIS__"
-    else:
-        table.write.mode("overwrite").parquet(table_path)
-        joins, selects = [], []
-        for i, c in enumerate(categorical):
-            joins.append(
-                f"LEFT JOIN (SELECT value, share FROM parquet.`{table_path}` WHERE feature = {_q(c)}) j{i} "
-                f"ON j{i}.value = CAST(t.{_col(c)} AS STRING)"
-            )
-            selects.append(f"coalesce(j{i}.share, 0.0D) AS {_col('f_' + c)}")
-        statement = "SELECT t.*, " + ", ".join(selects + num_sel) + " FROM __THIS__ t " + " ".join(joins)
-    return FittedFeatures(SQLTransformer(statement=statement), names + num_names)
+def fit_frequency_scaled(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> FittedFeatures:
+    """Categories replaced by their train share (null or unseen 0), unscaled; numeric columns standardised.
+
+    The shares are part of the statement, so a saved model needs no table beside it.
+    """
+    shares: dict[str, list] = {c: [] for c in categorical}
+    for row in encoding.fit_frequency_encoding(train, categorical).collect():
+        shares[row["feature"]].append((row["value"], float(row["share"])))
+    texts = _category_exprs(train, categorical)
+    selects = []
+    for c in categorical:
+        pairs = ", ".join(f"{_q(v)}, {_d(s)}" for v, s in sorted(shares[c]))
+        lookup = f"try_element_at(map({pairs}), {texts[c]})" if pairs else "NULL"
+        selects.append(f"coalesce({lookup}, 0.0D) AS {_col('f_' + c)}")
+    scaled, names = _scale_exprs(train, _number_exprs(train, numeric))
+    statement = "SELECT *, " + ", ".join(selects + scaled) + " FROM __THIS__"
+    return FittedFeatures(SQLTransformer(statement=statement), [f"f_{c}" for c in categorical] + names)
 
 
 def class_weight_column(train: DataFrame, label: str, scheme: str | None) -> F.Column:

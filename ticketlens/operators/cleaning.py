@@ -74,19 +74,22 @@ def parse_timestamps(df: DataFrame, cols: Iterable[str] = TIME_COLUMNS) -> DataF
     return df.withColumns({c: parse_day_first(c) for c in cols})
 
 
+def type_tickets(raw: DataFrame) -> DataFrame:
+    """The cleaning steps that look at one row only: urgency, presence flags, defaults and times.
+
+    No row is dropped and no value comes from other rows, so this also prepares
+    single tickets for scoring.
+    """
+    df = raw.withColumn("urgency", normalize_urgency("urgency"))
+    return parse_timestamps(fill_defaults(presence_flags(df))).select(*CLEAN_COLUMNS)
+
+
 def clean_tickets(raw: DataFrame) -> DataFrame:
     """Raw extract -> cleaned tickets (25 typed columns plus ``is_reopened``, ``is_resolved``).
 
-    Order matters: modes see every input row, including rows dropped later, and
-    the presence flags are taken before any fill.
+    Order matters: modes see every input row, including rows dropped later.
     """
-    df = fill_mode(raw, MODE_FILLED)
-    df = df.withColumn("urgency", normalize_urgency("urgency"))
-    df = presence_flags(df)
-    df = fill_defaults(df)
-    df = drop_incomplete(df)
-    df = parse_timestamps(df)
-    return df.select(*CLEAN_COLUMNS)
+    return type_tickets(drop_incomplete(fill_mode(raw, MODE_FILLED)))
 
 
 def unparseable_times(raw: DataFrame, col: str = "open_time") -> DataFrame:

@@ -32,15 +32,17 @@ def _percentile_scalar(df: DataFrame, col: str, q: float):
     return exact_quantile_value(df, col, q)
 
 
+def with_durations(clean: DataFrame) -> DataFrame:
+    """Hours from opening to resolution (or closing) and to closing; null while unknown."""
+    return clean.withColumns({
+        "resolution_hours": hours_between("open_time", F.coalesce("resolved_time", "close_time")),
+        "closure_hours": hours_between("open_time", "close_time"),
+    })
+
+
 def change_features(clean: DataFrame, fill_q: float = 0.95, slow_q: float = 0.75) -> DataFrame:
     """Durations, filled gaps, the RFC label and both change-failure labels per cleaned row."""
-    df = clean.withColumns(
-        {
-            "resolution_hours": hours_between("open_time", F.coalesce("resolved_time", "close_time")),
-            "closure_hours": hours_between("open_time", "close_time"),
-            "is_unresolved": F.col("resolved_time").isNull().cast("int"),
-        }
-    )
+    df = with_durations(clean).withColumn("is_unresolved", F.col("resolved_time").isNull().cast("int"))
     fill = _percentile_scalar(df, "resolution_hours", fill_q)
     df = df.withColumn("resolution_hours", F.coalesce(F.col("resolution_hours"), fill))
     slow = _percentile_scalar(df, "resolution_hours", slow_q)

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.learn.tasks import CHANGE_CATEGORICAL, RFC_NUMERIC, LearnerSpec, TaskSpec, train_task
-from ticketlens.operators.cleaning import clean_tickets as clean_operator
-from ticketlens.operators.cleaning import fill_quantile
-from ticketlens.operators.features import change_features
+from ticketlens.operators.cleaning import type_tickets
+from ticketlens.operators.features import with_durations
 from ticketlens.plans.model_inputs import change_rows, priority_rows, routing_rows
 from ticketlens.session import output_dir
-
-
-def _change_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # Closure hours are a model feature, so their gaps take the 95th percentile like resolution hours.
-    return fill_quantile(change_rows(spark, tables_dir), "closure_hours", 0.95)
+from ticketlens.sources.snapshot import parse_snapshot_lines, typed_tickets
+from ticketlens.sources.tables import read_snapshot_lines
 
 
 PRIORITY = TaskSpec(
@@ -34,7 +32,7 @@ ROUTING = TaskSpec(
      LearnerSpec("boosted_trees_balanced", "ovr_boosted", "balanced", 2)],
 )
 RFC = TaskSpec(
-    "rfc", "rfc_generated", False, "frequency", CHANGE_CATEGORICAL, RFC_NUMERIC, _change_rows,
+    "rfc", "rfc_generated", False, "frequency", CHANGE_CATEGORICAL, RFC_NUMERIC, change_rows,
     [LearnerSpec("logistic_regression", "logistic", "balanced"),
      LearnerSpec("random_forest", "forest", "balanced", 2),
      LearnerSpec("boosted_trees", "boosted", "positive", 2),
@@ -42,7 +40,7 @@ RFC = TaskSpec(
 )
 FAILURE = TaskSpec(
     "failure", "change_failed_strict", False, "frequency", CHANGE_CATEGORICAL,
-    RFC_NUMERIC + ["no_of_related_incidents"], _change_rows, RFC.learners,
+    RFC_NUMERIC + ["no_of_related_incidents"], change_rows, RFC.learners,
 )
 TASKS = {t.name: t for t in (PRIORITY, ROUTING, RFC, FAILURE)}
 
@@ -79,7 +77,7 @@ def change_failure_model(spark: SparkSession, tables_dir: str, drop_leak: bool =
     spec = FAILURE
     if drop_leak:
         spec = TaskSpec(FAILURE.name + "_no_leak", FAILURE.label, False, "frequency", CHANGE_CATEGORICAL, RFC_NUMERIC,
-                        _change_rows, FAILURE.learners)
+                        change_rows, FAILURE.learners)
     return _board(spark, tables_dir, spec)
 
 
@@ -135,38 +133,53 @@ SCORING_MODELS = {"priority": "random_forest", "routing": "boosted_trees", "rfc"
                   "failure": "random_forest"}
 
 
-def _load_or_train(spark: SparkSession, tables_dir: str, task: str) -> PipelineModel:
-    name = SCORING_MODELS[task]
-    path = output_dir(spark, "models", task, name)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        result = train_task(spark, tables_dir, TASKS[task], only=[name])
-        return PipelineModel.load(result.model_paths[name])
+def scoring_root(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the scoring models trained on one set of tables."""
+    return output_dir(spark, "scoring_models", hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
+def train_scoring_models(spark: SparkSession, tables_dir: str) -> str:
+    """Train and save the scoring model of every task; the folder's list of models is written last."""
+    root = scoring_root(spark, tables_dir)
+    saved = [(task, train_task(spark, tables_dir, TASKS[task], only=[name], models_root=f"{root}/{task}").model_paths[name])
+             for task, name in SCORING_MODELS.items()]
+    spark.createDataFrame(saved, "task string, path string").coalesce(1).write.mode("overwrite").parquet(f"{root}/list")
+    return root
+
+
+def has_scoring_models(spark: SparkSession, root: str) -> bool:
+    """Whether ``root`` holds a finished set of models."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/list/_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
+def load_scoring_models(spark: SparkSession, root: str) -> dict[str, PipelineModel]:
+    """The saved model of every task; an error if they have not been trained."""
+    if not has_scoring_models(spark, root):
+        raise FileNotFoundError(f"no scoring models in {root}: run train_scoring_models first")
+    return {r.task: PipelineModel.load(r.path) for r in spark.read.parquet(f"{root}/list").orderBy("task").collect()}
 
 
 def score_tickets(models: dict[str, PipelineModel], tickets: DataFrame) -> DataFrame:
-    """Predictions of the four saved models for raw ticket rows (cleaned and featurised first)."""
-    feats = change_features(clean_operator(tickets))
-    feats = fill_quantile(feats, "closure_hours", 0.95)
-    out = feats.select("incident_id", "open_time", "ci_cat", "category", "priority",
-                       "urgency", "impact", "number_cnt", "ci_subcat", "alert_status", "kb_number",
-                       "no_of_reassignments", "no_of_related_interactions", "no_of_related_incidents",
-                       "handle_time_hrs", "resolution_hours", "closure_hours")
-    scored = out
+    """``incident_id`` and the prediction of each model for every raw ticket row.
+
+    All fill values are part of the saved models: no row is left out, and a
+    ticket scores the same alone or among others.
+    """
+    scored = with_durations(type_tickets(tickets))
     for task, model in models.items():
-        scored = model.transform(scored).withColumnRenamed("prediction", f"{task}_prediction").drop(
-            "features", "rawPrediction", "probability"
-        )
-        scored = scored.drop(*[c for c in scored.columns if c.startswith("f_")])
-    return scored.select("incident_id", *[F.col(f"{t}_prediction").cast("int") for t in models])
+        kept = scored.columns
+        scored = model.transform(scored).select(*kept, F.col("prediction").cast("int").alias(f"{task}_prediction"))
+    return scored.select("incident_id", *[f"{t}_prediction" for t in models])
 
 
 def score_new_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score the tickets of the CSV snapshots (new incident ids) with the saved models, without retraining."""
-    from ticketlens.sources.snapshot import parse_snapshot_lines, typed_tickets
-    from ticketlens.sources.tables import read_snapshot_lines
+    """Score every ticket of the CSV snapshots (new incident ids) with saved models.
 
-    models = {task: _load_or_train(spark, tables_dir, task) for task in SCORING_MODELS}
+    The models of these tables are trained on the first run only.
+    """
+    root = scoring_root(spark, tables_dir)
+    if not has_scoring_models(spark, root):
+        train_scoring_models(spark, tables_dir)
     new = typed_tickets(parse_snapshot_lines(read_snapshot_lines(spark, tables_dir))).drop("file_name", "line_no")
-    return score_tickets(models, new)
+    return score_tickets(load_scoring_models(spark, root), new)
