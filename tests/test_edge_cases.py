@@ -11,7 +11,7 @@ from ticketlens.functions.labels import change_failed_broad, change_failed_stric
 from ticketlens.functions.text import normalize_urgency, null_tokens_to_null, parse_int_text
 from ticketlens.functions.times import hours_between, parse_day_first
 from ticketlens.operators import encoding, profiling, splits, volume
-from ticketlens.operators.cleaning import fill_mode, fill_quantile
+from ticketlens.operators.cleaning import fill_mode, fill_quantile, parse_timestamps
 from ticketlens.operators.metrics import binary_metrics, macro_metrics
 from ticketlens.operators.ranking import exact_quantiles, global_row_number
 
@@ -177,3 +177,18 @@ def test_day_first_parse_ignores_session_time_zone(spark):
         assert df.select(parse_day_first("s")).first()[0] == dt.datetime(2024, 3, 10, 2, 30)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_strict_times_raise_and_lenient_times_become_null(spark):
+    good = spark.createDataFrame([("1-2-2022 9:05",), (None,)], "open_time string")
+    assert parse_timestamps(good, ["open_time"], strict=True).collect() == parse_timestamps(good, ["open_time"]).collect()
+    bad = spark.createDataFrame([("1-2-2022 9:05\n",), ("31-02-2022 10:00",)], "open_time string")
+    assert parse_timestamps(bad, ["open_time"]).filter("open_time is not null").isEmpty()
+    with pytest.raises(Exception, match="invalid time in open_time"):
+        parse_timestamps(bad, ["open_time"], strict=True).collect()
+
+
+def test_level_shift_finds_the_step(spark):
+    days = [("a", f"2022-01-0{i + 1}", v) for i, v in enumerate([1, 1, 5, 5])] + [("b", "2022-01-01", 7)]
+    series = spark.createDataFrame(days, "k string, date string, incident_volume long")
+    assert sorted(map(tuple, volume.level_shift(series, ["k"]).collect())) == [("a", "2022-01-03", 1.0, 5.0), ("b", None, None, 7.0)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same
-from ticketlens.plans import forecasts, model_inputs, raw_reports, workload
+from ticketlens.plans import forecasts, ingest, model_inputs, planning, raw_reports, workload
 
 CASES = {
     "high_priority_hotspots": (raw_reports.high_priority_hotspots, raw_reports.HIGH_PRIORITY_HOTSPOTS_SQL),
@@ -56,6 +56,10 @@ CASES = {
     "class_weights": (model_inputs.class_weights, model_inputs.CLASS_WEIGHTS_SQL),
     "majority_baseline_metrics": (model_inputs.majority_baseline_metrics, model_inputs.MAJORITY_BASELINE_METRICS_SQL),
     "majority_baseline_macro": (model_inputs.majority_baseline_macro, model_inputs.MAJORITY_BASELINE_MACRO_SQL),
+    "daily_backlog": (planning.daily_backlog, planning.DAILY_BACKLOG_SQL),
+    "configuration_item_risk": (planning.configuration_item_risk, planning.CONFIGURATION_ITEM_RISK_SQL),
+    "volume_level_shift": (planning.volume_level_shift, planning.VOLUME_LEVEL_SHIFT_SQL),
+    "strict_time_check": (ingest.strict_time_check, ingest.STRICT_TIME_CHECK_SQL),
     "naive_backtest": (forecasts.naive_backtest, forecasts.NAIVE_BACKTEST_SQL),
     "category_naive_backtest": (forecasts.category_naive_backtest, forecasts.CATEGORY_NAIVE_BACKTEST_SQL),
     "future_calendar": (forecasts.future_calendar, forecasts.FUTURE_CALENDAR_SQL),

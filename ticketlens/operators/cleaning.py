@@ -69,9 +69,26 @@ def drop_incomplete(df: DataFrame, cols: Iterable[str] = ("impact", "priority"))
     return df.filter(cond)
 
 
-def parse_timestamps(df: DataFrame, cols: Iterable[str] = TIME_COLUMNS) -> DataFrame:
-    """Day-first text to ``timestamp_ntz``; unparseable or impossible values become null."""
-    return df.withColumns({c: parse_day_first(c) for c in cols})
+def parse_timestamps(df: DataFrame, cols: Iterable[str] = TIME_COLUMNS, strict: bool = False) -> DataFrame:
+    """Day-first text to ``timestamp_ntz``; unparseable or impossible values become null, or an error if ``strict``."""
+
+    def parsed(c: str):
+        time = parse_day_first(c)
+        if not strict:
+            return time
+        invalid = F.col(c).isNotNull() & time.isNull()
+        return F.when(invalid, F.raise_error(F.concat(F.lit(f"invalid time in {c}: "), F.col(c)))).otherwise(time)
+
+    return df.withColumns({c: parsed(c) for c in cols})
+
+
+def check_times(df: DataFrame, cols: Iterable[str] = TIME_COLUMNS) -> DataFrame:
+    """One row per time column: its texts, how many are no valid time, the smallest of those, and whether all are valid."""
+    invalid = {c: F.when(parse_day_first(c).isNull(), F.col(c)) for c in cols}
+    found = df.agg(*[F.struct(F.lit(c).alias("column_name"), F.count(c).alias("n_values"), F.count(v).alias("n_invalid"),
+                              F.min(v).alias("first_invalid"), (F.count(v) == 0).alias("passed")).alias(c)
+                     for c, v in invalid.items()])
+    return found.select(F.inline(F.array(*invalid)))
 
 
 def type_tickets(raw: DataFrame) -> DataFrame:

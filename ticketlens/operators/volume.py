@@ -229,3 +229,45 @@ def date_split(series: DataFrame, keys: Sequence[str] = (), ratio: float = 0.8)
     return joined.withColumn("split", F.when(F.col("date") <= F.col("cut_date"), "train").otherwise("test")).drop(
         "cut_date"
     )
+
+
+def daily_backlog(df: DataFrame, key: str = "ci_cat") -> DataFrame:
+    """``n_opened, n_closed, n_open`` per key and day, from the key's first to its last open day.
+
+    Tickets are reduced to counts per day in one pass; the running balance is
+    taken over those day-sized counts.
+    """
+    opened = F.to_date("open_time")
+    closed = F.when(F.col("close_time").isNotNull(), F.greatest(opened, F.to_date("close_time")))
+    moves = _opened(df, "open_time").select(key, F.explode(F.array(
+        F.struct(opened.alias("date"), F.lit(1).alias("o"), F.lit(0).alias("c")),
+        F.struct(closed.alias("date"), F.lit(0).alias("o"), F.lit(1).alias("c")))).alias("m")).filter("m.date is not null")
+    counts = moves.groupBy(key, F.col("m.date").alias("date")).agg(F.sum("m.o").alias("o"), F.sum("m.c").alias("c"))
+    spans = counts.filter("o > 0").groupBy(key).agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    calendar = spans.select(key, F.explode(F.sequence("first", "last")).alias("date"), F.lit(0).alias("o"), F.lit(0).alias("c"))
+    # Closings after the last open day have no calendar row, so they are left out.
+    days = calendar.withColumn("shown", F.lit(True)).unionByName(counts.withColumn("shown", F.lit(False)))
+    daily = days.groupBy(key, "date").agg(F.sum("o").alias("n_opened"), F.sum("c").alias("n_closed"), F.max("shown").alias("shown"))
+    so_far = Window.partitionBy(key).orderBy("date")
+    balance = F.sum(F.col("n_opened") - F.col("n_closed")).over(so_far)
+    return daily.withColumn("n_open", balance).filter("shown").select(key, "date", "n_opened", "n_closed", "n_open")
+
+
+def level_shift(series: DataFrame, keys: Sequence[str], value: str = "incident_volume") -> DataFrame:
+    """``break_date, mean_before, mean_after`` per series: the split into two levels with the least squared error.
+
+    The squared error is least where the two means explain most of the spread.
+    Of splits that are equally good within 1e-6 the earliest is taken; a series of one day has no break.
+    """
+    whole = Window.partitionBy(*keys)
+    earlier = whole.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    sums = series.select(*keys, "date", F.sum(value).over(earlier).alias("s1"), F.count(value).over(earlier).alias("n1"),
+                         F.sum(value).over(whole).alias("s"), F.count(value).over(whole).alias("n"))
+    n2 = F.col("n") - F.col("n1")
+    before = F.when(F.col("n1") > 0, F.col("s1") / F.col("n1"))
+    after = (F.col("s") - F.coalesce("s1", F.lit(0))) / n2
+    tried = sums.filter("n1 > 0 or n = 1").select(
+        *keys, F.when(F.col("n1") > 0, F.col("date")).alias("break_date"), before.alias("mean_before"), after.alias("mean_after"),
+        F.coalesce(F.col("n1") * n2 / F.col("n") * (before - after) * (before - after), F.lit(0.0)).alias("explained"))
+    best = tried.withColumn("most", F.max("explained").over(whole)).filter("explained >= most - 1e-6")
+    return best.groupBy(*keys).agg(F.min(F.struct("break_date", "mean_before", "mean_after")).alias("b")).select(*keys, "b.*")

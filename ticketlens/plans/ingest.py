@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketlens.operators.cleaning import check_times
+from ticketlens.plans.sql_common import day_first_sql
+from ticketlens.schema import TIME_COLUMNS
 from ticketlens.session import output_dir
 from ticketlens.sources import snapshot
 from ticketlens.sources.tables import read_snapshot_lines, read_tickets
@@ -46,3 +49,13 @@ def snapshot_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_dir(spark, "snapshot_rejects_only")
     snapshot.rejected_lines(_parsed(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def strict_time_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each time column of the extract can be loaded strictly (``parse_timestamps`` with ``strict``)."""
+    return check_times(read_tickets(spark, tables_dir))
+
+
+STRICT_TIME_CHECK_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS n_values, count({c}) FILTER (({day_first_sql(c)}) IS NULL) AS n_invalid,
+min({c}) FILTER (({day_first_sql(c)}) IS NULL) AS first_invalid, n_invalid = 0 AS passed FROM tickets""" for c in TIME_COLUMNS)
