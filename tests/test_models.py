@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import OneVsRestModel
 from pyspark.sql import functions as F
 
-from ticketlens.learn import features
+from ticketlens.learn import features, learners
 from ticketlens.learn.tasks import LearnerSpec, TaskSpec, task_rows, train_task
 from ticketlens.operators.metrics import binary_metrics
 from ticketlens.plans import models
@@ -18,7 +21,7 @@ def priority_result(spark, small_dir):
     spec = TaskSpec(models.PRIORITY.name + "_test", models.PRIORITY.label, False, "one_hot",
                     models.PRIORITY.categorical, models.PRIORITY.numeric, models.PRIORITY.rows,
                     [LearnerSpec("logistic_regression", "logistic", None),
-                     LearnerSpec("random_forest", "forest", "balanced")])
+                     LearnerSpec("random_forest", "forest", "balanced", learners.PRIORITY_FOREST)])
     return spec, train_task(spark, small_dir, spec)
 
 
@@ -56,6 +59,28 @@ def test_forest_beats_majority_recall(priority_result):
     assert board["random_forest"].train_recall > 0.0
 
 
+def test_candidates_come_from_the_grid_of_their_task(priority_result):
+    _, result = priority_result
+    tried = [json.loads(s["params"]) for s in result.scores]
+    assert len(tried) == learners.CANDIDATES
+    assert all(value in learners.PRIORITY_FOREST[name] for combo in tried for name, value in combo.items())
+    assert len(learners.candidates(learners.PRIORITY_FOREST, None)) == 108
+    thirty = learners.candidates(learners.PRIORITY_BOOSTED, 30)
+    assert len({json.dumps(c) for c in thirty}) == 30 and thirty == learners.candidates(learners.PRIORITY_BOOSTED, 30)
+
+
+def test_boosting_per_class_stops_early_and_can_be_saved(spark, tmp_path):
+    rows = spark.range(300).select((F.col("id") % 3).cast("double").alias("label"), (F.col("id") % 3 * 2.0).alias("x"),
+                                   F.lit(1.0).alias("weight"), (F.col("id") % 10 == 0).alias("held_out"))
+    rows = learners.assembler(["x"]).transform(rows)
+    base = learners.boosted()
+    combo = learners.param_maps(base, [{"maxIter": 200, "maxDepth": 2, "stepSize": 0.5}])[0]
+    model = learners.one_vs_rest(base).fit(rows, combo)
+    assert all(m.getNumTrees < 200 for m in model.models)
+    model.save(str(tmp_path / "model"))
+    assert OneVsRestModel.load(str(tmp_path / "model")).transform(rows).where("prediction != label").isEmpty()
+
+
 @pytest.mark.parametrize("levels", [10, 10_000])
 def test_frequency_encoding_is_part_of_the_stage(spark, levels):
     train = spark.range(levels).select(F.concat(F.lit("kb"), "id").alias("kb_number"), F.col("id").cast("double").alias("x"))

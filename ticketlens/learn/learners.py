@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import itertools
 import random
+from multiprocessing.pool import ThreadPool
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, OneVsRest, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, OneVsRest, OneVsRestModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 SEED = 42
 
@@ -27,19 +30,29 @@ def logistic(n_weight: float, multinomial: bool = False) -> LogisticRegression:
     )
 
 
-# Search spaces.  "small" is the default: two candidates and few trees, so a
-# search stays cheap; "full" is the complete grid of each learner mapped onto MLlib parameters.
-FOREST_SMALL = {"numTrees": [20], "maxDepth": [5, 10], "minInstancesPerNode": [1]}
-FOREST_FULL = {"numTrees": [100, 200, 300], "maxDepth": [10, 20, 30], "minInstancesPerNode": [1, 2, 4],
-               "featureSubsetStrategy": ["sqrt", "log2"], "bootstrap": [True, False]}
-BOOST_SMALL = {"maxIter": [10], "maxDepth": [3, 5], "stepSize": [0.1]}
-BOOST_FULL = {"maxIter": [200, 300, 500], "maxDepth": [3, 5, 7], "stepSize": [0.01, 0.05, 0.1],
-              "subsamplingRate": [0.7, 0.8, 1.0], "featureSubsetStrategy": ["0.7", "0.8", "1.0"]}
-BALANCED_SMALL = {"maxIter": [10], "maxDepth": [5], "subsamplingRate": [0.7, 0.9]}
-BALANCED_FULL = {"maxIter": [200, 400, 600], "maxDepth": [10, 20, 30], "subsamplingRate": [0.7, 0.9, 1.0]}
-BINNED_SMALL = {"maxIter": [10], "maxDepth": [4], "stepSize": [0.1], "maxBins": [32, 64]}
-BINNED_FULL = {"maxIter": [300, 500, 800], "maxDepth": [4, 6, 8, 10], "stepSize": [0.01, 0.05, 0.1],
-               "maxBins": [64, 128]}
+#: Combinations tried by default; a search for a final model usually tries 20 to 30.
+CANDIDATES = 2
+#: Boosting ends before its last round when a round lowers the held-out loss by less than this share times the step size.
+STALLED = 0.05
+
+# The grid of each learner by task, in MLlib's parameters.  Unlimited depth is MLlib's deepest tree, 30 levels.
+# Learners that limit the leaves of a tree (to 31, 64 and 100 or 128) get the depth that holds as many.
+_STEPS = [0.01, 0.05, 0.1]
+PRIORITY_FOREST = {"numTrees": [100, 200, 300], "maxDepth": [10, 20, 30], "minInstancesPerNode": [1, 2, 4],
+                   "featureSubsetStrategy": ["sqrt", "log2"], "bootstrap": [True, False]}
+PRIORITY_BOOSTED = {"maxIter": [200, 300, 500], "maxDepth": [3, 5, 7], "stepSize": _STEPS,
+                    "subsamplingRate": [0.7, 0.8, 1.0], "featureSubsetStrategy": ["0.7", "0.8", "1.0"]}
+PRIORITY_BINNED = {"maxIter": [300, 500, 800], "maxDepth": [4, 6, 8, 10], "stepSize": _STEPS, "maxBins": [64, 128]}
+ROUTING_FOREST = {"numTrees": [200, 400, 600], "maxDepth": [10, 20, 30], "minInstancesPerNode": [1, 2, 5],
+                  "featureSubsetStrategy": ["sqrt", "log2"]}
+ROUTING_BOOSTED = {"maxIter": [300, 500, 800], "maxDepth": [3, 5, 7, 10], "stepSize": _STEPS,
+                   "subsamplingRate": [0.7, 0.85, 1.0], "featureSubsetStrategy": ["0.7", "0.85", "1.0"]}
+ROUTING_BALANCED = {**ROUTING_BOOSTED, "maxDepth": [5, 6, 7]}
+CHANGE_FOREST = {"numTrees": [200, 400, 600], "maxDepth": [10, 20, 30], "minInstancesPerNode": [1, 2, 4],
+                 "featureSubsetStrategy": ["sqrt", "log2"]}
+CHANGE_BOOSTED = {"maxIter": [200, 400, 600], "maxDepth": [4, 6, 8], "stepSize": _STEPS,
+                  "subsamplingRate": [0.7, 0.9, 1.0], "featureSubsetStrategy": ["0.7", "0.9", "1.0"]}
+CHANGE_BALANCED = {"maxIter": [200, 400, 600], "maxDepth": [5, 6, 7], "stepSize": _STEPS, "subsamplingRate": [0.7, 0.9, 1.0]}
 
 
 def candidates(space: dict, n_iter: int | None, seed: int = SEED) -> list[dict]:
@@ -53,7 +66,8 @@ def candidates(space: dict, n_iter: int | None, seed: int = SEED) -> list[dict]:
 
 def param_maps(tuned, combos: list[dict]) -> list[dict]:
     """Parameter maps on the tuned stage (the classifier, or the base of a one-vs-rest)."""
-    return [{tuned.getParam(k): v for k, v in combo.items()} for combo in combos] or [{}]
+    stops = [{"validationTol": STALLED * c["stepSize"]} if "stepSize" in c else {} for c in combos]
+    return [{tuned.getParam(k): v for k, v in {**combo, **stop}.items()} for combo, stop in zip(combos, stops)] or [{}]
 
 
 def assembler(feature_cols: list[str]) -> VectorAssembler:
@@ -68,9 +82,23 @@ def search(train: DataFrame, estimator, tuned, combos: list[dict], evaluator, fo
     return cv.fit(train)
 
 
-def one_vs_rest(base) -> OneVsRest:
-    """One binary boosted model per class, trained concurrently."""
-    return OneVsRest(classifier=base, featuresCol="features", labelCol="label", weightCol="weight", parallelism=3)
+class BoostedOneVsRest(OneVsRest):
+    """One binary boosted model per class, trained concurrently; unlike its parent it hands on the held-out marks."""
+
+    def _fit(self, dataset: DataFrame) -> OneVsRestModel:
+        classes = int(dataset.agg(F.max("label")).first()[0]) + 1
+        classifier = self.getClassifier()
+
+        def one(number: int):
+            return classifier.fit(dataset.withColumn("label", (F.col("label") == number).cast("double")))
+
+        with ThreadPool(min(self.getParallelism(), classes)) as pool:
+            models = pool.map(inheritable_thread_target(dataset.sparkSession)(one), range(classes))
+        return self._copyValues(OneVsRestModel(models=models))
+
+
+def one_vs_rest(base: GBTClassifier) -> OneVsRest:
+    return BoostedOneVsRest(classifier=base, featuresCol="features", labelCol="label", weightCol="weight", parallelism=3)
 
 
 def forest() -> RandomForestClassifier:
@@ -79,5 +107,6 @@ def forest() -> RandomForestClassifier:
 
 
 def boosted() -> GBTClassifier:
-    """Log-loss gradient-boosted trees with row weights."""
-    return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", seed=SEED, lossType="logistic")
+    """Log-loss gradient-boosted trees with row weights; rows marked ``held_out`` only tell when to stop."""
+    return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", seed=SEED, lossType="logistic",
+                         validationIndicatorCol="held_out")

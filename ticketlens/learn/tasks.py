@@ -17,12 +17,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlens.functions.hashing import hash_prefix_int
 from ticketlens.learn import learners
 from ticketlens.learn.evaluation import MacroF1Evaluator, PositiveRecallEvaluator, leaderboard, order_models
 from ticketlens.learn.features import class_weight_column, fit_frequency_scaled, fit_one_hot_scaled
 from ticketlens.operators.splits import stratified_folds
 from ticketlens.session import output_dir
 
+#: Seed of the tenth of the training rows that tells boosting when to stop.
+HELD_OUT_SEED = 7
 CHANGE_CATEGORICAL = ["ci_cat", "ci_subcat", "impact", "category", "alert_status", "kb_number"]
 RFC_NUMERIC = ["urgency", "priority", "number_cnt", "no_of_reassignments", "no_of_related_interactions",
                "handle_time_hrs", "resolution_hours", "closure_hours"]
@@ -31,9 +34,9 @@ RFC_NUMERIC = ["urgency", "priority", "number_cnt", "no_of_reassignments", "no_o
 @dataclass
 class LearnerSpec:
     name: str
-    kind: str  # logistic | forest | boosted | balanced_boosted | binned | ovr_boosted
+    kind: str  # logistic | forest | boosted | ovr_boosted
     weights: str | None
-    n_iter: int | None = None  # None: every candidate of the space
+    grid: dict[str, list] = field(default_factory=dict)
 
 
 @dataclass
@@ -55,24 +58,13 @@ class TaskResult:
     model_paths: dict[str, str]
 
 
-def _spaces(kind: str, size: str) -> dict:
-    full = size == "full"
-    return {
-        "forest": learners.FOREST_FULL if full else learners.FOREST_SMALL,
-        "boosted": learners.BOOST_FULL if full else learners.BOOST_SMALL,
-        "ovr_boosted": learners.BOOST_FULL if full else learners.BOOST_SMALL,
-        "binned": learners.BINNED_FULL if full else learners.BINNED_SMALL,
-        "balanced_boosted": learners.BALANCED_FULL if full else learners.BALANCED_SMALL,
-    }.get(kind, {})
-
-
 def _estimator(kind: str, n_weight: float, multiclass: bool):
     if kind == "logistic":
         return learners.logistic(n_weight, multinomial=multiclass), None
     if kind == "forest":
         est = learners.forest()
         return est, est
-    if kind in ("boosted", "binned", "balanced_boosted"):
+    if kind == "boosted":
         est = learners.boosted()
         return est, est
     if kind == "ovr_boosted":
@@ -91,13 +83,15 @@ def fit_features(spec: TaskSpec, train: DataFrame):
     return fit_frequency_scaled(train, spec.categorical, spec.numeric)
 
 
-def train_task(spark: SparkSession, tables_dir: str, spec: TaskSpec, size: str = "small",
+def train_task(spark: SparkSession, tables_dir: str, spec: TaskSpec, n_candidates: int | None = learners.CANDIDATES,
                only: list[str] | None = None, models_root: str | None = None) -> TaskResult:
+    """Train the learners of a task (or ``only`` some), trying ``n_candidates`` drawn from each grid; ``None`` tries all."""
     rows = task_rows(spec, spark, tables_dir)
     train = rows.filter(F.col("split") == "train")
     root = models_root or output_dir(spark, "models", spec.name)
     feats = fit_features(spec, train)
-    folded = stratified_folds(train, spec.label)
+    held_out = hash_prefix_int("incident_id", HELD_OUT_SEED) % 10 == 0
+    folded = stratified_folds(train, spec.label).withColumn("held_out", held_out)
     prepared = feats.stage.transform(folded).persist()
     evaluator = MacroF1Evaluator() if spec.multiclass else PositiveRecallEvaluator()
     scored_parts, scores, paths = [], [], {}
@@ -109,7 +103,7 @@ def train_task(spark: SparkSession, tables_dir: str, spec: TaskSpec, size: str =
             n_weight = weighted.agg(F.sum("weight")).first()[0] or 1.0
             est, tuned = _estimator(ls.kind, float(n_weight), spec.multiclass)
             inner = Pipeline(stages=[learners.assembler(feats.feature_cols), est])
-            combos = learners.candidates(_spaces(ls.kind, size), ls.n_iter) if tuned is not None else []
+            combos = learners.candidates(ls.grid, n_candidates) if tuned is not None else []
             if combos:
                 # One-vs-rest already trains its per-class models concurrently.
                 parallel = 2 if ls.kind == "ovr_boosted" else 4

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlens.learn import learners
 from ticketlens.learn.tasks import CHANGE_CATEGORICAL, RFC_NUMERIC, LearnerSpec, TaskSpec, train_task
 from ticketlens.operators.cleaning import type_tickets
 from ticketlens.operators.features import with_durations
@@ -20,23 +21,23 @@ from ticketlens.sources.tables import read_snapshot_lines
 PRIORITY = TaskSpec(
     "priority", "high_priority", False, "one_hot", ["ci_cat", "ci_subcat", "category"], ["number_cnt"], priority_rows,
     [LearnerSpec("logistic_regression", "logistic", None),
-     LearnerSpec("random_forest", "forest", "balanced"),
-     LearnerSpec("boosted_trees", "boosted", "positive", 2),
-     LearnerSpec("boosted_trees_binned", "binned", "positive", 2)],
+     LearnerSpec("random_forest", "forest", "balanced", learners.PRIORITY_FOREST),
+     LearnerSpec("boosted_trees", "boosted", "positive", learners.PRIORITY_BOOSTED),
+     LearnerSpec("boosted_trees_binned", "boosted", "positive", learners.PRIORITY_BINNED)],
 )
 ROUTING = TaskSpec(
     "routing", "routing_class", True, "one_hot", ["ci_cat", "ci_subcat"], ["number_cnt"], routing_rows,
     [LearnerSpec("logistic_regression", "logistic", "balanced"),
-     LearnerSpec("random_forest", "forest", "balanced", 2),
-     LearnerSpec("boosted_trees", "ovr_boosted", None, 2),
-     LearnerSpec("boosted_trees_balanced", "ovr_boosted", "balanced", 2)],
+     LearnerSpec("random_forest", "forest", "balanced", learners.ROUTING_FOREST),
+     LearnerSpec("boosted_trees", "ovr_boosted", None, learners.ROUTING_BOOSTED),
+     LearnerSpec("boosted_trees_balanced", "ovr_boosted", "balanced", learners.ROUTING_BALANCED)],
 )
 RFC = TaskSpec(
     "rfc", "rfc_generated", False, "frequency", CHANGE_CATEGORICAL, RFC_NUMERIC, change_rows,
     [LearnerSpec("logistic_regression", "logistic", "balanced"),
-     LearnerSpec("random_forest", "forest", "balanced", 2),
-     LearnerSpec("boosted_trees", "boosted", "positive", 2),
-     LearnerSpec("boosted_trees_balanced", "balanced_boosted", "balanced", 2)],
+     LearnerSpec("random_forest", "forest", "balanced", learners.CHANGE_FOREST),
+     LearnerSpec("boosted_trees", "boosted", "positive", learners.CHANGE_BOOSTED),
+     LearnerSpec("boosted_trees_balanced", "boosted", "balanced", learners.CHANGE_BALANCED)],
 )
 FAILURE = TaskSpec(
     "failure", "change_failed_strict", False, "frequency", CHANGE_CATEGORICAL,
