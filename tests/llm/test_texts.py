@@ -76,6 +76,19 @@ def test_near_duplicates_keep_one_of_each(spark, texts):
     assert dart_minhash.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("members", [dart_minhash.BLOCK_MEMBERS, 16])
+def test_near_copies_among_pages_with_a_long_common_passage(spark, monkeypatch, members):
+    monkeypatch.setattr(dart_minhash, "BLOCK_MEMBERS", members)
+    monkeypatch.setattr(dart_minhash, "BLOCK_CHARS", members * 2000)
+    rng = random.Random(5)
+    passage = prose(rng, 250)
+    pages = [f"{passage} {prose(rng, 50)}" for _ in range(120)]
+    copies = [f"{page} {prose(rng, 3)}" for page in pages[::2]]
+    found = {r.doc_id: r.class_id for r in dart_minhash.near_duplicate_classes(table(spark, pages + copies)).collect()}
+    assert jaccard(pages[0], pages[1]) < 0.8 < jaccard(pages[0], copies[0])
+    assert found == {**{i: i for i in range(120)}, **{120 + i: 2 * i for i in range(60)}}
+
+
 def test_darts_estimate_weighted_similarity():
     rng = random.Random(5)
     errors = []

@@ -9,7 +9,10 @@ with a probability equal to their weighted Jaccard similarity.  Only about
 ``COORDINATES * log(COORDINATES)`` darts are thrown for a document of any length.
 
 Documents that agree in all coordinates of a band are candidates.  Their
-similarity is then computed exactly from their texts.
+similarity is then computed exactly from their texts.  A few members of each
+band's group are compared with the others first, which joins most copies.
+Candidates that are still apart form families, and within a family all texts
+are compared with each other.
 """
 
 from __future__ import annotations
@@ -35,6 +38,9 @@ COORDINATES = BANDS * ROWS
 #: Candidates whose signatures agree in a smaller share cannot reach ``SIMILARITY``, but for 4 standard errors.
 LEAST_AGREEMENT = 0.65
 _RANK_UNIT = 1 / 16
+#: Larger groups of a band, and larger families, are cut into blocks of about so many members or characters;
+#: each pair of blocks is compared on its own.
+BLOCK_MEMBERS, BLOCK_CHARS = 1024, 8_000_000
 
 
 @lru_cache(maxsize=64)
@@ -113,8 +119,8 @@ def signatures(documents: DataFrame) -> DataFrame:
     return documents.mapInPandas(run, "id long, digest binary, bands array<long>, packed binary")
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of different texts that share a band, linear in the number of texts.
+def _first_candidates(texts: DataFrame) -> DataFrame:
+    """Some pairs ``a, b`` of different texts that share a band, linear in the number of texts.
 
     Within a band's group every member is compared with up to three others: the
     one in the largest groups overall (in a family of edited copies that is
@@ -132,6 +138,78 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return spread.where("id != p").select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b")).distinct()
 
 
+class _Forest:
+    """Joins numbered members and keeps only the links that joined something."""
+
+    def __init__(self, labels: np.ndarray):
+        self.labels = np.unique(labels, return_inverse=True)[1]
+        self.links: list[tuple[int, int]] = []
+
+    def join(self, member: int, others: np.ndarray) -> None:
+        labels, first = np.unique(self.labels[others], return_index=True)
+        new = labels != self.labels[member]
+        if new.any():
+            self.links += [(member, other) for other in others[first[new]]]
+            self.labels[np.isin(self.labels, labels)] = self.labels[member]
+
+    def pairs(self, ids: np.ndarray) -> pd.DataFrame:
+        ends = ids[np.array(self.links, np.int64).reshape(-1, 2)]
+        return pd.DataFrame({"a": ends.min(axis=1), "b": ends.max(axis=1)})
+
+
+def _in_block_pairs(members: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """One row for each pair of blocks of a ``key``, with ``columns`` of their members as arrays; needs ``blocks``."""
+    placed = members.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return placed.groupBy(key, F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")).agg(
+        F.collect_list(F.struct("block", *columns)).alias("m")).select("first", "m.block", *[f"m.{c}" for c in columns])
+
+
+def _likely_families(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links that connect all members of different components whose signatures agree often enough."""
+    for frame in frames:
+        for first, blocks, ids, components, packed in frame.itertuples(index=False):
+            bits = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, COORDINATES)
+            forest = _Forest(ids)
+            for left in np.flatnonzero(blocks == first):
+                apart = np.flatnonzero((components != components[left]) & (forest.labels != forest.labels[left]))
+                forest.join(left, apart[(bits[apart] == bits[left]).mean(axis=1) >= LEAST_AGREEMENT])
+            yield forest.pairs(ids)
+
+
+def _alike_in_families(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links that connect all texts of a family that are at least ``SIMILARITY`` alike."""
+    for frame in frames:
+        for first, blocks, ids, components, texts in frame.itertuples(index=False):
+            hashes, counts, owner = weighted_shingles(list(texts))
+            distinct, place = np.unique(hashes, return_inverse=True)
+            total = np.bincount(owner, counts, len(ids))
+            forest = _Forest(components)
+            for left in np.flatnonzero(blocks == first):
+                own = slice(*np.searchsorted(owner, [left, left + 1]))
+                weights = np.zeros(len(distinct))
+                weights[place[own]] = counts[own]
+                common = np.bincount(owner, np.minimum(weights[place], counts), len(ids))
+                forest.join(left, np.flatnonzero(common >= SIMILARITY * np.maximum(total + total[left] - common, 1e-9)))
+            yield forest.pairs(ids)
+
+
+def _remaining_links(texts: DataFrame, rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """Links ``a, b`` between the components of ``joined`` for all texts that share a band and are alike."""
+    component = F.coalesce("component", "id").alias("component")
+    members = texts.select("id", F.explode("bands").alias("key")).join(joined, "id", "left").select("id", "key", component)
+    # Of two members one is the smallest id, which has been compared with the other.
+    apart = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "n > 2 and low < high").select("key", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks"))
+    groups = _in_block_pairs(members.join(apart, "key").join(texts.select("id", "packed"), "id"), "key", ["id", "component", "packed"])
+    families = connected_components(groups.mapInPandas(_likely_families, "a long, b long")).withColumnRenamed("component", "family")
+    bodies = (rows.select("id", "text").join(families, "id").dropDuplicates(["id"]).join(joined, "id", "left")
+              .select("id", "family", component, "text").checkpoint())
+    sizes = bodies.groupBy("family").agg(F.ceil((F.sum(F.length("text")) + 1) / BLOCK_CHARS).alias("blocks"))
+    return _in_block_pairs(bodies.join(sizes, "family"), "family", ["id", "component", "text"]).mapInPandas(
+        _alike_in_families, "a long, b long")
+
+
 @F.pandas_udf(DoubleType())
 def _agreement(left: pd.Series, right: pd.Series) -> pd.Series:
     a, b = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, COORDINATES) for s in (left, right))
@@ -169,15 +247,16 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     texts = (signatures(rows).groupBy("digest").agg(F.min(F.struct("id", "bands", "packed")).alias("s"))
              .select("digest", "s.id", "s.bands", "s.packed").checkpoint())
     packed = texts.select("id", "packed").dropDuplicates(["id"])
-    likely = (_candidates(texts).join(packed.select(F.col("id").alias("a"), F.col("packed").alias("pa")), "a")
+    likely = (_first_candidates(texts).join(packed.select(F.col("id").alias("a"), F.col("packed").alias("pa")), "a")
               .join(packed.select(F.col("id").alias("b"), F.col("packed").alias("pb")), "b")
               .where(_agreement("pa", "pb") >= LEAST_AGREEMENT).select("a", "b").checkpoint())
     wanted = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
     bodies = rows.join(wanted, "id", "left_semi").select("id", "text").dropDuplicates(["id"]).checkpoint()
     links = (likely.join(bodies.select(F.col("id").alias("a"), F.col("text").alias("ta")), "a")
              .join(bodies.select(F.col("id").alias("b"), F.col("text").alias("tb")), "b")
-             .where(_similarity("ta", "tb") >= SIMILARITY).select("a", "b"))
+             .where(_similarity("ta", "tb") >= SIMILARITY).select("a", "b").checkpoint())
     joined = connected_components(links)
+    joined = connected_components(links.union(_remaining_links(texts, rows, joined)))
     classes = texts.select("digest", "id").join(joined, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("class_id"))
     own = documents.select("doc_id", F.unhex(F.md5(text)).alias("digest"))
