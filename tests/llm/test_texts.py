@@ -140,6 +140,19 @@ def test_personal_data_equals_regular_expressions(spark):
     assert [r.spans for r in personal_data.span_report(rows).orderBy("doc_id").collect()][1:] == ["", ""]
 
 
+@pytest.mark.parametrize("value, before, after", [
+    # Invented keys, tokens and account numbers.
+    ("0123456789abcdef" * 8, "secret=", " and more"),
+    ("eyJhbGciOi.eyJzdWIiOiIx" + "MjM0" * 40 + ".c2lnbmF0dXJl_-9", "token: ", ". Next"),
+    ("correct horse: 9 batteries!", 'password = "', '" then'),
+    ("DE89 3704 0044 0532 0130 00", "IBAN: ", " at the bank"),
+    ("GB82WEST12345698765432", "iban=", ", paid"),
+    ("1234 5678 9012", "account no: ", " was closed"),
+])
+def test_identifiers_are_found_to_their_end(value, before, after):
+    assert personal_data.mask_text(before + value + after) == f"{before}<ACCOUNT>{after}"
+
+
 def test_quality_learns_from_a_table_of_labels(spark):
     rng = random.Random(8)
     texts = [prose(rng, 40).capitalize() + "." if i % 3 else "#$%& 11 22 " * 20 for i in range(120)]

@@ -37,7 +37,12 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _DIGITS = re.compile(r"[0-9]++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _URL = re.compile(r"[^\s<>\"'|]+")
-_VALUE = re.compile(r"(?:[ _-](?:key|id|no|number))?\s{0,3}[=:]\s{0,3}[\"']?([A-Za-z0-9_/+-][A-Za-z0-9_/+ -]{6,62}[A-Za-z0-9_/+=-])", re.IGNORECASE)
+_BEFORE_VALUE = re.compile(r"(?:[ _-](?:key|id|no|number))?\s{0,3}[=:]\s{0,3}([\"']?)", re.IGNORECASE)
+_QUOTED = {quote: re.compile(f"([^{quote}\\n]++){quote}") for quote in "\"'"}
+#: Parts joined by full stops, as in web tokens, or groups of digits with blanks between them.
+_TOKEN = re.compile(r"[A-Za-z0-9_/+-]++=*+(?:\.[A-Za-z0-9_/+-]++=*+)*+")
+_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])*+(?![A-Za-z0-9_])")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}", re.IGNORECASE)
 
 
 @lru_cache(maxsize=1)
@@ -62,6 +67,31 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _iban_end(text: str, start: int) -> int:
+    """Where the account number with valid check digits that begins at ``start`` ends, or ``start`` if none does."""
+    match = _IBAN.match(text, start)
+    for end in range(match.end() if match else start, start, -1):
+        code = text[start:end].replace(" ", "")
+        if len(code) < 15:
+            break
+        if text[end - 1] != " " and not text[end : end + 1].isalnum() and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1:
+            return end
+    return start
+
+
+def _value_span(text: str, cue_end: int) -> tuple[int, int] | None:
+    """The whole value announced by a cue that ends at ``cue_end``: up to its closing quote, or as far as its characters go."""
+    if not (before := _BEFORE_VALUE.match(text, cue_end)):
+        return None
+    start = before.end()
+    if before[1] and (quoted := _QUOTED[before[1]].match(text, start)):
+        end = quoted.end(1)
+    else:
+        ends = [match.end() for pattern in (_TOKEN, _GROUPS) if (match := pattern.match(text, start))]
+        end = max([*ends, _iban_end(text, start)])
+    return (start, end) if end - start >= 8 and any(map(str.isdigit, text[start:end])) else None
+
+
 def find_spans(text: str) -> list[tuple[str, int, int]]:
     """All ``(kind, start, end)`` of one text, by kind and then by start."""
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
@@ -99,11 +129,9 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                 url_from = match.end()
                 if "@" in match[0] or "?" in match[0]:
                     found["url"].append((start, match.end()))
-        elif last >= account_from and (match := _VALUE.match(text, last + 1)):
-            value = match[1].split(" ")[0] if not match[1][0].isdigit() else match[1]
-            if len(value) >= 8 and any(map(str.isdigit, value)):
-                found["account"].append((match.start(1), match.start(1) + len(value)))
-                account_from = match.start(1) + len(value)
+        elif last >= account_from and (span := _value_span(text, last + 1)):
+            found["account"].append(span)
+            account_from = span[1]
     return [(kind, start, end) for kind in KINDS for start, end in found[kind]]
 
 
