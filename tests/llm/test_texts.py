@@ -217,6 +217,16 @@ def test_licences_in_held_out_wording(spark):
     assert text[found[0].start : found[0].end] == "Released under the MIT License."
 
 
+@pytest.mark.parametrize("line, family", [
+    ("All rights reserved.", "proprietary"), ("Licensed under CC BY-NC 4.0.", "creative-commons"), ("Released under the MIT License.", "mit"),
+    ("Licensed under the Apache License, Version 2.0.", "apache"),
+    ("This work is licensed under the GNU General Public License, version 3.", "gpl"), ("They had all rights to the house.", None)])
+def test_short_licence_lines(line, family):
+    rng = random.Random(8)
+    model = licences.fit([prose(rng, 50) for _ in range(100)])
+    assert [f for _, _, f, _ in licences.scan_text(f"one\n{line}\ntwo", model)] == ([family] if family else [])
+
+
 def test_archives_store_equal_pages_once(spark, tmp_path):
     bodies = ["same", "same", None, "", "a\r\n\r\nb", "é", "same"]
     pages = spark.createDataFrame([(i, f"http://x/{i}" if i else None, b) for i, b in enumerate(bodies)], "page_id long, url string, html string")

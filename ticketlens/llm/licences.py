@@ -46,6 +46,7 @@ TEMPLATES = {
         "Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.", "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "proprietary": [
+        "All rights reserved.",
         "All rights reserved. No part of this publication may be reproduced without prior written permission.",
         "This software is proprietary and confidential. Unauthorized copying of this file is strictly prohibited."],
 }
@@ -54,6 +55,8 @@ FAMILIES = (UNKNOWN, *TEMPLATES)
 #: The training sample of paragraphs from the corpus, and the part of a paragraph's words a template must share.
 PASSAGES, PASSAGE_CHARS = 1500, 400
 LEAST_OVERLAP = 0.5
+#: So many words and word pairs must be shared at least, or all of a shorter template.
+LEAST_SHARED = 5
 #: Words read as one statement where a line is longer.
 STATEMENT_WORDS = 40
 _WORDS = re.compile(r"[a-z0-9.+-]*[a-z0-9]")
@@ -120,9 +123,14 @@ def train(documents: DataFrame, passages: int = PASSAGES) -> LicenceModel:
     return fit(sample.get(0, []))
 
 
-def _overlap(family: str, words: set[str]) -> float:
-    """The largest share of a template's word pairs and words found in the statement."""
-    return max(len(words.intersection(own := set(grams(t)))) / len(own) for t in TEMPLATES[family])
+def _needed(own: set[str]) -> float:
+    """How many of a template's n-grams a statement must share."""
+    return max(LEAST_OVERLAP * len(own), min(LEAST_SHARED, len(own)))
+
+
+def _confirmed(family: str, words: set[str]) -> bool:
+    """Whether a template of the family shares enough word pairs and words with the statement."""
+    return any(len(words.intersection(own := set(grams(t)))) >= _needed(own) for t in TEMPLATES[family])
 
 
 def classify(paragraph: str, model: LicenceModel) -> tuple[str, float]:
@@ -132,7 +140,7 @@ def classify(paragraph: str, model: LicenceModel) -> tuple[str, float]:
     odds = model.bias + (np.sum(known, axis=0) / np.sqrt(len(known)) if known else 0)
     chances = _softmax(odds / model.temperature)
     best = int(chances.argmax())
-    if best == 0 or _overlap(FAMILIES[best], set(found)) < LEAST_OVERLAP:
+    if best == 0 or not _confirmed(FAMILIES[best], set(found)):
         return UNKNOWN, float(chances[0])
     return FAMILIES[best], float(chances[best])
 
@@ -145,7 +153,7 @@ def _by_gram() -> tuple[dict[str, list[int]], list[float]]:
         own = set(grams(notice))
         for gram in own:
             holders.setdefault(gram, []).append(len(sizes))
-        sizes.append(LEAST_OVERLAP * len(own))
+        sizes.append(_needed(own))
     return holders, sizes
 
 
