@@ -227,6 +227,19 @@ def test_short_licence_lines(line, family):
     assert [f for _, _, f, _ in licences.scan_text(f"one\n{line}\ntwo", model)] == ([family] if family else [])
 
 
+def test_every_licence_of_a_line_is_reported():
+    rng = random.Random(8)
+    model = licences.fit([prose(rng, 50) for _ in range(100)])
+    mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
+    text = f"{prose(rng, 100)} {mit} {prose(rng, 100)} {apache} {prose(rng, 100)}"
+    found = licences.scan_text(text, model)
+    assert [f for _, _, f, _ in found] == ["mit", "apache"]
+    assert mit[:-1] in text[found[0][0] : found[0][1]] and apache[:-1] in text[found[1][0] : found[1][1]]
+    assert max(end - start for start, end, _, _ in found) < len(text) / 3
+    both = licences.scan_text("Released under the MIT License or the Apache License, Version 2.0.", model)
+    assert sorted(f for _, _, f, _ in both) == ["apache", "mit"]
+
+
 def test_archives_store_equal_pages_once(spark, tmp_path):
     bodies = ["same", "same", None, "", "a\r\n\r\nb", "é", "same"]
     pages = spark.createDataFrame([(i, f"http://x/{i}" if i else None, b) for i, b in enumerate(bodies)], "page_id long, url string, html string")

@@ -145,6 +145,37 @@ def classify(paragraph: str, model: LicenceModel) -> tuple[str, float]:
     return FAMILIES[best], float(chances[best])
 
 
+def _own_grams() -> dict[str, list[tuple[set[str], set[str]]]]:
+    """For each template of a family, its n-grams and those of them that no other family uses."""
+    used = {family: {g for t in notices for g in grams(t)} for family, notices in TEMPLATES.items()}
+    return {family: [(own := set(grams(t)), own.difference(*[u for f, u in used.items() if f != family])) for t in notices]
+            for family, notices in TEMPLATES.items()}
+
+
+_OWN = _own_grams()
+
+
+def classify_all(paragraph: str, model: LicenceModel) -> list[tuple[str, float]]:
+    """Every family that one paragraph names, with its probability, the surest first; none if it is unknown.
+
+    Families besides the surest must share enough of the words that only they use.
+    """
+    best, chance = classify(paragraph, model)
+    if best == UNKNOWN:
+        return []
+    words = set(grams(paragraph))
+    others = [family for family, notices in _OWN.items() if family != best and any(
+        len(words & own) >= _needed(own) and len(words & only) >= LEAST_OVERLAP * len(only) > 0 for own, only in notices)]
+    if not others:
+        return [(best, chance)]
+    # Families named together share the probability; each is judged without the others.
+    known = [model.weights[g] for g in words if g in model.weights]
+    chances = _softmax((model.bias + np.sum(known, axis=0) / np.sqrt(len(known))) / model.temperature)
+    named = [FAMILIES.index(family) for family in (best, *others)]
+    rest = 1 - chances[named].sum()
+    return [(FAMILIES[i], float(chances[i] / max(chances[i] + rest, 1e-9))) for i in named]
+
+
 def _by_gram() -> tuple[dict[str, list[int]], list[float]]:
     """The templates that hold each n-gram, and how many n-grams of each template a statement must share."""
     holders: dict[str, list[int]] = {}
@@ -169,25 +200,40 @@ def _could_match(found: set[str]) -> bool:
     return any(count >= _NEEDED[template] for template, count in shared.items())
 
 
+def _lowered(line: str) -> str:
+    """The line in lower case with every character in its place; a few letters become two in lower case."""
+    lower = line.lower()
+    return lower if len(lower) == len(line) else "".join(c.lower() if len(c.lower()) == 1 else c.lower()[0] for c in line)
+
+
 def scan_text(text: str, model: LicenceModel) -> list[tuple[int, int, str, float]]:
-    """``start, end, family, probability`` of each line of a text that holds a licence statement.
+    """``start, end, family, probability`` of each licence statement of a text.
 
-    Long lines are read in overlapping windows of words; the surest window
-    decides.
+    A statement is a line; long lines are read in overlapping windows of words,
+    and overlapping windows of one family are one statement.
     """
     found = []
     for match in _LINES.finditer(text):
         words = _WORDS.findall(match[0].lower())
-        best = (UNKNOWN, 0.0)
+        open_spans: dict[str, tuple[int, int, float]] = {}
+        places = None
         for start in range(0, max(len(words) - STATEMENT_WORDS // 2, 1), STATEMENT_WORDS // 2):
             window = words[start : start + STATEMENT_WORDS]
-            if _could_match({*window, *map(" ".join, zip(window, window[1:]))}):
-                family, chance = classify(" ".join(window), model)
-                if family != UNKNOWN and chance > best[1]:
-                    best = (family, chance)
-        if best[0] != UNKNOWN:
-            found.append((match.start(), match.end(), *best))
-    return found
+            if not _could_match({*window, *map(" ".join, zip(window, window[1:]))}):
+                continue
+            for family, chance in classify_all(" ".join(window), model):
+                low, high = match.span()
+                if len(words) > STATEMENT_WORDS:
+                    places = places or [m.span() for m in _WORDS.finditer(_lowered(match[0]))]
+                    low, high = low + places[start][0], low + places[start + len(window) - 1][1]
+                before = open_spans.get(family)
+                if before and low < before[1]:
+                    low, chance = before[0], max(chance, before[2])
+                elif before:
+                    found.append((before[0], before[1], family, before[2]))
+                open_spans[family] = (low, high, chance)
+        found += [(low, high, family, chance) for family, (low, high, chance) in open_spans.items()]
+    return sorted(found)
 
 
 def scan(documents: DataFrame, model: LicenceModel) -> DataFrame:
