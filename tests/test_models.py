@@ -69,6 +69,11 @@ def test_candidates_come_from_the_grid_of_their_task(priority_result):
     assert len({json.dumps(c) for c in thirty}) == 30 and thirty == learners.candidates(learners.PRIORITY_BOOSTED, 30)
 
 
+def test_tasks_search_enough_candidates():
+    tried = {task: [len(learners.candidates(ls.grid, ls.n_candidates)) for ls in spec.learners[1:]] for task, spec in models.TASKS.items()}
+    assert tried == {"priority": [108, 30, 20], "routing": [25, 25, 25], "rfc": [20, 20, 20], "failure": [20, 20, 20]}
+
+
 def test_boosting_per_class_stops_early_and_can_be_saved(spark, tmp_path):
     rows = spark.range(300).select((F.col("id") % 3).cast("double").alias("label"), (F.col("id") % 3 * 2.0).alias("x"),
                                    F.lit(1.0).alias("weight"), (F.col("id") % 10 == 0).alias("held_out"))

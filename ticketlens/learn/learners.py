@@ -30,7 +30,7 @@ def logistic(n_weight: float, multinomial: bool = False) -> LogisticRegression:
     )
 
 
-#: Combinations tried by default; a search for a final model usually tries 20 to 30.
+#: Combinations tried where a learner of a task names no other number.
 CANDIDATES = 2
 #: Boosting ends before its last round when a round lowers the held-out loss by less than this share times the step size.
 STALLED = 0.05

@@ -37,6 +37,8 @@ class LearnerSpec:
     kind: str  # logistic | forest | boosted | ovr_boosted
     weights: str | None
     grid: dict[str, list] = field(default_factory=dict)
+    #: How many combinations of the grid a search draws; ``None`` tries all.
+    n_candidates: int | None = learners.CANDIDATES
 
 
 @dataclass
@@ -83,9 +85,8 @@ def fit_features(spec: TaskSpec, train: DataFrame):
     return fit_frequency_scaled(train, spec.categorical, spec.numeric)
 
 
-def train_task(spark: SparkSession, tables_dir: str, spec: TaskSpec, n_candidates: int | None = learners.CANDIDATES,
-               only: list[str] | None = None, models_root: str | None = None) -> TaskResult:
-    """Train the learners of a task (or ``only`` some), trying ``n_candidates`` drawn from each grid; ``None`` tries all."""
+def train_task(spark: SparkSession, tables_dir: str, spec: TaskSpec, only: list[str] | None = None, models_root: str | None = None) -> TaskResult:
+    """Train the learners of a task (or ``only`` some), each with the search its spec asks for."""
     rows = task_rows(spec, spark, tables_dir)
     train = rows.filter(F.col("split") == "train")
     root = models_root or output_dir(spark, "models", spec.name)
@@ -103,7 +104,7 @@ def train_task(spark: SparkSession, tables_dir: str, spec: TaskSpec, n_candidate
             n_weight = weighted.agg(F.sum("weight")).first()[0] or 1.0
             est, tuned = _estimator(ls.kind, float(n_weight), spec.multiclass)
             inner = Pipeline(stages=[learners.assembler(feats.feature_cols), est])
-            combos = learners.candidates(ls.grid, n_candidates) if tuned is not None else []
+            combos = learners.candidates(ls.grid, ls.n_candidates) if tuned is not None else []
             if combos:
                 # One-vs-rest already trains its per-class models concurrently.
                 parallel = 2 if ls.kind == "ovr_boosted" else 4

@@ -21,23 +21,23 @@ from ticketlens.sources.tables import read_snapshot_lines
 PRIORITY = TaskSpec(
     "priority", "high_priority", False, "one_hot", ["ci_cat", "ci_subcat", "category"], ["number_cnt"], priority_rows,
     [LearnerSpec("logistic_regression", "logistic", None),
-     LearnerSpec("random_forest", "forest", "balanced", learners.PRIORITY_FOREST),
-     LearnerSpec("boosted_trees", "boosted", "positive", learners.PRIORITY_BOOSTED),
-     LearnerSpec("boosted_trees_binned", "boosted", "positive", learners.PRIORITY_BINNED)],
+     LearnerSpec("random_forest", "forest", "balanced", learners.PRIORITY_FOREST, None),
+     LearnerSpec("boosted_trees", "boosted", "positive", learners.PRIORITY_BOOSTED, 30),
+     LearnerSpec("boosted_trees_binned", "boosted", "positive", learners.PRIORITY_BINNED, 20)],
 )
 ROUTING = TaskSpec(
     "routing", "routing_class", True, "one_hot", ["ci_cat", "ci_subcat"], ["number_cnt"], routing_rows,
     [LearnerSpec("logistic_regression", "logistic", "balanced"),
-     LearnerSpec("random_forest", "forest", "balanced", learners.ROUTING_FOREST),
-     LearnerSpec("boosted_trees", "ovr_boosted", None, learners.ROUTING_BOOSTED),
-     LearnerSpec("boosted_trees_balanced", "ovr_boosted", "balanced", learners.ROUTING_BALANCED)],
+     LearnerSpec("random_forest", "forest", "balanced", learners.ROUTING_FOREST, 25),
+     LearnerSpec("boosted_trees", "ovr_boosted", None, learners.ROUTING_BOOSTED, 25),
+     LearnerSpec("boosted_trees_balanced", "ovr_boosted", "balanced", learners.ROUTING_BALANCED, 25)],
 )
 RFC = TaskSpec(
     "rfc", "rfc_generated", False, "frequency", CHANGE_CATEGORICAL, RFC_NUMERIC, change_rows,
     [LearnerSpec("logistic_regression", "logistic", "balanced"),
-     LearnerSpec("random_forest", "forest", "balanced", learners.CHANGE_FOREST),
-     LearnerSpec("boosted_trees", "boosted", "positive", learners.CHANGE_BOOSTED),
-     LearnerSpec("boosted_trees_balanced", "boosted", "balanced", learners.CHANGE_BALANCED)],
+     LearnerSpec("random_forest", "forest", "balanced", learners.CHANGE_FOREST, 20),
+     LearnerSpec("boosted_trees", "boosted", "positive", learners.CHANGE_BOOSTED, 20),
+     LearnerSpec("boosted_trees_balanced", "boosted", "balanced", learners.CHANGE_BALANCED, 20)],
 )
 FAILURE = TaskSpec(
     "failure", "change_failed_strict", False, "frequency", CHANGE_CATEGORICAL,
