@@ -74,14 +74,14 @@ def test_tasks_search_enough_candidates():
     assert tried == {"priority": [108, 30, 20], "routing": [25, 25, 25], "rfc": [20, 20, 20], "failure": [20, 20, 20]}
 
 
-def test_boosting_per_class_stops_early_and_can_be_saved(spark, tmp_path):
+def test_boosting_per_class_runs_all_rounds_and_can_be_saved(spark, tmp_path):
     rows = spark.range(300).select((F.col("id") % 3).cast("double").alias("label"), (F.col("id") % 3 * 2.0).alias("x"),
-                                   F.lit(1.0).alias("weight"), (F.col("id") % 10 == 0).alias("held_out"))
+                                   F.lit(1.0).alias("weight"))
     rows = learners.assembler(["x"]).transform(rows)
     base = learners.boosted()
-    combo = learners.param_maps(base, [{"maxIter": 200, "maxDepth": 2, "stepSize": 0.5}])[0]
+    combo = learners.param_maps(base, [{"maxIter": 12, "maxDepth": 2, "stepSize": 0.5}])[0]
     model = learners.one_vs_rest(base).fit(rows, combo)
-    assert all(m.getNumTrees < 200 for m in model.models)
+    assert all(m.getNumTrees == 12 for m in model.models)
     model.save(str(tmp_path / "model"))
     assert OneVsRestModel.load(str(tmp_path / "model")).transform(rows).where("prediction != label").isEmpty()
 

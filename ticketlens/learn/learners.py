@@ -10,14 +10,11 @@ from __future__ import annotations
 
 import itertools
 import random
-from multiprocessing.pool import ThreadPool
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, OneVsRest, OneVsRestModel, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, OneVsRest, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 SEED = 42
 
@@ -32,8 +29,6 @@ def logistic(n_weight: float, multinomial: bool = False) -> LogisticRegression:
 
 #: Combinations tried where a learner of a task names no other number.
 CANDIDATES = 2
-#: Boosting ends before its last round when a round lowers the held-out loss by less than this share times the step size.
-STALLED = 0.05
 
 # The grid of each learner by task, in MLlib's parameters.  Unlimited depth is MLlib's deepest tree, 30 levels.
 # Learners that limit the leaves of a tree (to 31, 64 and 100 or 128) get the depth that holds as many.
@@ -66,8 +61,7 @@ def candidates(space: dict, n_iter: int | None, seed: int = SEED) -> list[dict]:
 
 def param_maps(tuned, combos: list[dict]) -> list[dict]:
     """Parameter maps on the tuned stage (the classifier, or the base of a one-vs-rest)."""
-    stops = [{"validationTol": STALLED * c["stepSize"]} if "stepSize" in c else {} for c in combos]
-    return [{tuned.getParam(k): v for k, v in {**combo, **stop}.items()} for combo, stop in zip(combos, stops)] or [{}]
+    return [{tuned.getParam(k): v for k, v in combo.items()} for combo in combos] or [{}]
 
 
 def assembler(feature_cols: list[str]) -> VectorAssembler:
@@ -82,23 +76,8 @@ def search(train: DataFrame, estimator, tuned, combos: list[dict], evaluator, fo
     return cv.fit(train)
 
 
-class BoostedOneVsRest(OneVsRest):
-    """One binary boosted model per class, trained concurrently; unlike its parent it hands on the held-out marks."""
-
-    def _fit(self, dataset: DataFrame) -> OneVsRestModel:
-        classes = int(dataset.agg(F.max("label")).first()[0]) + 1
-        classifier = self.getClassifier()
-
-        def one(number: int):
-            return classifier.fit(dataset.withColumn("label", (F.col("label") == number).cast("double")))
-
-        with ThreadPool(min(self.getParallelism(), classes)) as pool:
-            models = pool.map(inheritable_thread_target(dataset.sparkSession)(one), range(classes))
-        return self._copyValues(OneVsRestModel(models=models))
-
-
 def one_vs_rest(base: GBTClassifier) -> OneVsRest:
-    return BoostedOneVsRest(classifier=base, featuresCol="features", labelCol="label", weightCol="weight", parallelism=3)
+    return OneVsRest(classifier=base, featuresCol="features", labelCol="label", weightCol="weight", parallelism=3)
 
 
 def forest() -> RandomForestClassifier:
@@ -107,6 +86,5 @@ def forest() -> RandomForestClassifier:
 
 
 def boosted() -> GBTClassifier:
-    """Log-loss gradient-boosted trees with row weights; rows marked ``held_out`` only tell when to stop."""
-    return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", seed=SEED, lossType="logistic",
-                         validationIndicatorCol="held_out")
+    """Log-loss gradient-boosted trees with row weights; all rounds run, on all rows."""
+    return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", seed=SEED, lossType="logistic")
