@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticketlens.forecasting import arima, boosted, naive, trend
+from ticketlens.plans import forecasts
 
 
 def _synthetic(spark, keys=("a", "b"), days=400, seed=3):
@@ -86,3 +87,24 @@ def test_trend_forecast_is_finite(spark):
     model = trend.fit(s)
     out = trend.predict(model, naive.future_calendar(s, horizon=30)).collect()
     assert len(out) == 30 and all(math.isfinite(r.forecast) for r in out)
+
+
+def test_arima_says_where_it_cannot_be_fitted():
+    short, status = arima.fit_forecast(np.arange(30.0), 5)
+    assert np.isnan(short).all() and status == "not_fitted"
+    constant, status = arima.fit_forecast(np.full(100, 4.0), 5)
+    assert np.allclose(constant, 4.0) and status == "fitted"
+
+
+def test_joint_tables_say_where_arima_was_not_fitted(spark, monkeypatch):
+    # The boosted forecaster is slow and has no part in this.
+    monkeypatch.setattr(boosted, "fit", lambda *args, **kwargs: None)
+    monkeypatch.setattr(boosted, "recursive_forecast", lambda model, series, keys, horizon: naive.naive_forecast(series, keys, horizon))
+    monkeypatch.setattr(boosted, "boosted_lag_backtest",
+                        lambda series, keys: naive.naive_backtest(series, keys).withColumn("model", F.lit("boosted_lag")))
+    days = [("short", dt.date(2024, 1, 1) + dt.timedelta(i), i % 5) for i in range(20)]
+    series = spark.createDataFrame(days, "ci_cat string, date date, incident_volume long")
+    rows = forecasts.forecast_table(series, ["ci_cat"], 2).collect()
+    assert [(r.seasonal_arima, r.seasonal_arima_status) for r in rows] == [(None, "not_fitted")] * 2
+    scores = {r.model: r for r in forecasts.backtest_table(series, ["ci_cat"]).collect()}
+    assert (scores["seasonal_arima"].n_scored, scores["seasonal_arima"].mae, scores["seasonal_arima"].status) == (0, None, "not_fitted")

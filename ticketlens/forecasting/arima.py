@@ -6,8 +6,8 @@ estimate the innovations; then ``w_t`` is regressed on its lags 1 and 7 and
 the estimated innovations at lags 1 and 7.  Those estimates start a
 conditional-sum-of-squares fit of the multiplicative model (Nelder-Mead,
 kept inside the stationary and invertible region).  Forecasts set future
-innovations to zero and undo the differencing.  Short, constant or unstable
-series fall back to repeating last week (status 'fallback').
+innovations to zero and undo the differencing.  Series too short to fit have
+null forecasts (status 'not_fitted').
 
 Each series is one group of ``applyInPandas``: its rows are days, so a group
 is bounded by the calendar, never by the number of tickets.
@@ -110,14 +110,13 @@ def fit_params(w: np.ndarray) -> np.ndarray | None:
 def fit_forecast(y: np.ndarray, horizon: int) -> tuple[np.ndarray, str]:
     """Point forecasts for ``horizon`` days after ``y`` and a status."""
     y = np.asarray(y, dtype=float)
-    fallback = np.array([y[len(y) - SEASON + (h % SEASON)] if len(y) >= SEASON else (y[-1] if len(y) else 0.0)
-                         for h in range(horizon)], dtype=float)
-    if len(y) < MIN_DAYS or np.ptp(y) == 0:
-        return fallback, "fallback"
+    missing = np.full(horizon, np.nan)
+    if len(y) < MIN_DAYS:
+        return missing, "not_fitted"
     w = y[SEASON + 1:] - y[SEASON:-1] - y[1:-SEASON] + y[:-SEASON - 1]
     params = fit_params(w)
     if params is None:
-        return fallback, "fallback"
+        return missing, "not_fitted"
     phi, sphi, theta, stheta = params
     e = _css_residuals(w, params)
     w_ext, e_ext, y_ext = list(w), list(e), list(y)
@@ -130,9 +129,8 @@ def fit_forecast(y: np.ndarray, horizon: int) -> tuple[np.ndarray, str]:
         m = len(y_ext)
         y_ext.append(w_next + y_ext[m - 1] + y_ext[m - SEASON] - y_ext[m - SEASON - 1])
     out = np.array(y_ext[len(y):], dtype=float)
-    limit = 10.0 * max(1.0, float(np.max(np.abs(y))))
-    if not np.all(np.isfinite(out)) or np.max(np.abs(out)) > limit:
-        return fallback, "fallback"
+    if not np.all(np.isfinite(out)):
+        return missing, "not_fitted"
     return out, "fitted"
 
 
@@ -183,7 +181,7 @@ def seasonal_arima_backtest(series: DataFrame, keys: Sequence[str] = (), ratio:
     scored = join_keys(preds, actual, keys + ["date"])
     return scored.groupBy(*keys).agg(
         F.lit("seasonal_arima").alias("model"),
-        F.count(F.lit(1)).cast("long").alias("n_scored"),
+        F.count("forecast").cast("long").alias("n_scored"),
         F.avg(F.abs(F.col("__actual") - F.col("forecast"))).alias("mae"),
         F.first("status").alias("status"),
     )

@@ -137,16 +137,17 @@ def forecast_table(series: DataFrame, keys: list[str], horizon: int = HORIZON) -
     arima, boosted, trend = _models()
     parts = {
         "naive": naive.naive_forecast(series, keys, horizon),
-        "seasonal_arima": arima.seasonal_arima_forecast(series, keys, horizon).drop("status"),
+        "seasonal_arima": arima.seasonal_arima_forecast(series, keys, horizon),
         "trend_seasonal": trend.predict(trend.fit(series, keys), naive.future_calendar(series, keys, horizon), keys),
         "boosted_lag": boosted.recursive_forecast(boosted.fit(series, keys, ratio=None), series, keys, horizon),
     }
     long = None
     for name, df in parts.items():
-        df = df.select(*keys, "step", "date", F.lit(name).alias("model"), F.col("forecast").cast("double"))
+        status = F.col("status") if "status" in df.columns else F.lit(None).cast("string")
+        df = df.select(*keys, "step", "date", F.lit(name).alias("model"), F.col("forecast").cast("double"), status.alias("status"))
         long = df if long is None else long.unionByName(df)
-    wide = long.groupBy(*keys, "step", "date").pivot("model", list(parts)).agg(F.first("forecast"))
-    return wide.select(*keys, "step", "date", *list(parts))
+    columns = [F.max(F.when(F.col("model") == name, F.col("forecast"))).alias(name) for name in parts]
+    return long.groupBy(*keys, "step", "date").agg(*columns, F.max("status").alias("seasonal_arima_status"))
 
 
 def volume_forecast(spark: SparkSession, tables_dir: str, horizon: int = HORIZON) -> DataFrame:
@@ -164,13 +165,14 @@ def backtest_table(series: DataFrame, keys: list[str]) -> DataFrame:
     arima, boosted, trend = _models()
     rows = [
         (naive.naive_backtest(series, keys).withColumn("model", F.lit("naive")), "one step, previous test day"),
-        (arima.seasonal_arima_backtest(series, keys).drop("status"), "multi-step from the train end"),
+        (arima.seasonal_arima_backtest(series, keys), "multi-step from the train end"),
         (trend.trend_seasonal_backtest(series, keys), "multi-step from the train end"),
         (boosted.boosted_lag_backtest(series, keys), "one step, true lags"),
     ]
     out = None
     for df, protocol in rows:
-        df = df.select(*keys, "model", "n_scored", "mae", F.lit(protocol).alias("protocol"))
+        status = F.col("status") if "status" in df.columns else F.lit(None).cast("string")
+        df = df.select(*keys, "model", "n_scored", "mae", F.lit(protocol).alias("protocol"), status.alias("status"))
         out = df if out is None else out.unionByName(df)
     if not keys:
         return out
@@ -181,7 +183,7 @@ def backtest_table(series: DataFrame, keys: list[str]) -> DataFrame:
     lookup = F.create_map(*[x for k, v in protocols.items() for x in (F.lit(k), F.lit(v))])
     full = join_keys(grid, out.drop("protocol"), keys + ["model"], "left")
     return full.select(*keys, "model", F.coalesce("n_scored", F.lit(0)).cast("long").alias("n_scored"), "mae",
-                       F.try_element_at(lookup, F.col("model")).alias("protocol"))
+                       F.try_element_at(lookup, F.col("model")).alias("protocol"), "status")
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
