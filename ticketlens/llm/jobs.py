@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ticketlens.llm import (
     dart_minhash,
     fingerprints,
+    hidden_markov,
     language,
     licences,
     mixing,
@@ -108,3 +109,11 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sampling probability and decision of every document so that the sample meets source, language and topic shares."""
     return mixing.sampling_plan(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "source", "lang", "topic", "tokens", "probability", "chosen")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a hidden Markov model trained on four fifths of them."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = hidden_markov.score(documents, hidden_markov.train(documents.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
