@@ -142,13 +142,15 @@ def _ending_digests(shared: DataFrame) -> DataFrame:
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = None, None
         for frame in frames:
+            done = []
             for prefix, ids in zip(frame["prefix"], frame["ids"]):
                 if prefix == current:
                     state.update(b"," + ids.encode())
                     continue
                 if current is not None:
-                    yield pd.DataFrame({"prefix": [current], "ends_sha256": [state.hexdigest()]})
+                    done.append((current, state.hexdigest()))
                 current, state = prefix, hashlib.sha256(ids.encode())
+            yield pd.DataFrame(done, columns=["prefix", "ends_sha256"])
         if current is not None:
             yield pd.DataFrame({"prefix": [current], "ends_sha256": [state.hexdigest()]})
 
