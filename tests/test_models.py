@@ -10,7 +10,8 @@ from pyspark.ml.classification import OneVsRestModel
 from pyspark.sql import functions as F
 
 from ticketlens.learn import features, learners
-from ticketlens.learn.tasks import LearnerSpec, TaskSpec, task_rows, train_task
+from ticketlens.learn.registry import Candidate, ModelRegistry
+from ticketlens.learn.tasks import LearnerSpec, TaskSpec, scored, task_rows, train_task
 from ticketlens.operators.metrics import binary_metrics
 from ticketlens.plans import models
 from ticketlens.sources.tables import read_tickets
@@ -62,15 +63,16 @@ def test_forest_beats_majority_recall(priority_result):
 def test_candidates_come_from_the_grid_of_their_task(priority_result):
     _, result = priority_result
     tried = [json.loads(s["params"]) for s in result.scores]
-    assert len(tried) == learners.CANDIDATES
-    assert all(value in learners.PRIORITY_FOREST[name] for combo in tried for name, value in combo.items())
+    assert len(tried) == learners.QUICK_SETTINGS * len(learners.QUICK_SIZES["numTrees"])
+    assert all(value in learners.PRIORITY_FOREST[name] for combo in tried for name, value in combo.items() if name != "numTrees")
     assert len(learners.candidates(learners.PRIORITY_FOREST, None)) == 108
     thirty = learners.candidates(learners.PRIORITY_BOOSTED, 30)
     assert len({json.dumps(c) for c in thirty}) == 30 and thirty == learners.candidates(learners.PRIORITY_BOOSTED, 30)
 
 
 def test_tasks_search_enough_candidates():
-    tried = {task: [len(learners.candidates(ls.grid, ls.n_candidates)) for ls in spec.learners[1:]] for task, spec in models.TASKS.items()}
+    tried = {task: [len(learners.chosen_candidates(ls.grid, ls.n_candidates, learners.SAMPLED)) for ls in spec.learners[1:]]
+             for task, spec in models.TASKS.items()}
     assert tried == {"priority": [108, 30, 20], "routing": [25, 25, 25], "rfc": [20, 20, 20], "failure": [20, 20, 20]}
 
 
@@ -79,8 +81,7 @@ def test_boosting_per_class_runs_all_rounds_and_can_be_saved(spark, tmp_path):
                                    F.lit(1.0).alias("weight"))
     rows = learners.assembler(["x"]).transform(rows)
     base = learners.boosted()
-    combo = learners.param_maps(base, [{"maxIter": 12, "maxDepth": 2, "stepSize": 0.5}])[0]
-    model = learners.one_vs_rest(base).fit(rows, combo)
+    model = learners.fit(learners.one_vs_rest(base), rows, {"maxIter": 12, "maxDepth": 2, "stepSize": 0.5})
     assert all(m.getNumTrees == 12 for m in model.models)
     model.save(str(tmp_path / "model"))
     assert OneVsRestModel.load(str(tmp_path / "model")).transform(rows).where("prediction != label").isEmpty()
@@ -119,6 +120,70 @@ def test_every_new_ticket_is_scored_alike_alone_and_in_a_batch(spark, small_dir,
         row for row in together if row[0] == one}
 
 
-def test_scoring_without_models_fails_clearly(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="no scoring models"):
-        models.load_scoring_models(spark, str(tmp_path))
+def _noisy(spark, classes, n=400):
+    """Made-up rows whose class depends on ``x`` with much noise."""
+    label = F.when(F.crc32(F.col("id").cast("string")) % 3 == 0, F.crc32(F.concat(F.lit("a"), "id")) % classes).otherwise(F.col("id") % classes)
+    rows = spark.range(n).select(label.cast("double").alias("label"), (F.col("id") % classes + F.col("id") % 7 / 5).alias("x"),
+                                 (F.col("id") % 11).cast("double").alias("y"), F.lit(1.0).alias("weight"), (F.col("id") % 3).alias("fold"))
+    return learners.assembler(["x", "y"]).transform(rows)
+
+
+@pytest.mark.parametrize("classes", [2, 3])
+def test_first_trees_equal_a_fit_with_that_many_rounds(spark, classes):
+    rows = _noisy(spark, classes)
+    estimator = learners.boosted() if classes == 2 else learners.one_vs_rest(learners.boosted())
+    long, short = (learners.fit(estimator, rows, {"maxIter": n, "maxDepth": 2}) for n in (8, 3))
+    both = learners.class_probabilities(short, learners.class_probabilities(learners.first_trees(long, 3), rows, "first"), "fitted")
+    for row in both.select("first", "fitted").distinct().collect():
+        assert row.first == pytest.approx(row.fitted)
+
+
+def test_search_scores_equal_separate_fits(spark):
+    rows = _noisy(spark, 2)
+    combos = [{"maxIter": n, "maxDepth": d} for d in (1, 3) for n in (2, 5)]
+    found = learners.search(rows, learners.boosted(), "maxIter", combos, multiclass=False)
+    for combo, score in zip(combos, found):
+        recalls = []
+        for fold in range(3):
+            model = learners.fit(learners.boosted(), rows.where(F.col("fold") != fold), combo)
+            recalls.append(binary_metrics(model.transform(rows.where(F.col("fold") == fold))).first().recall)
+        assert score == pytest.approx(sum(recalls) / 3)
+
+
+def test_forest_of_first_trees(spark):
+    model = learners.fit(learners.forest(), _noisy(spark, 3), {"numTrees": 6, "maxDepth": 3})
+    assert len(learners.first_trees(model, 4).trees) == 4
+    first = learners.class_probabilities(learners.first_trees(model, 6), learners.class_probabilities(model, _noisy(spark, 3), "all"), "first")
+    assert first.where("first != all").isEmpty()
+
+
+def test_probabilities_add_up_and_agree_with_the_prediction(spark):
+    rows = _noisy(spark, 3)
+    model = learners.fit(learners.one_vs_rest(learners.boosted()), rows, {"maxIter": 3, "maxDepth": 2})
+    for row in learners.class_probabilities(model, model.transform(rows)).withColumn("likeliest", learners.likeliest("probabilities")).collect():
+        assert sum(row.probabilities) == pytest.approx(1) and all(0 <= p <= 1 for p in row.probabilities)
+        assert row.likeliest == row.prediction
+
+
+def test_same_rows_are_trained_once(spark, small_dir, priority_result):
+    spec, result = priority_result
+    assert train_task(spark, small_dir, spec).model_paths == result.model_paths
+
+
+def test_publications_keep_earlier_versions(spark, small_dir, tmp_path, priority_result):
+    spec, result = priority_result
+    registry = ModelRegistry(spark, str(tmp_path / "registry"))
+    with pytest.raises(FileNotFoundError, match="no published models for priority"):
+        registry.latest("tickets", ["priority"])
+    rows = task_rows(spec, spark, small_dir).where("split = 'test'")
+    versions, scores = [], []
+    for name in ("random_forest", "logistic_regression"):
+        entry = registry.publish([Candidate("priority", name, result.model_paths[name], "tickets", 0.5, 0.5, 0.5)]).first()
+        versions.append(entry.model_version)
+        scores.append(scored(registry.load(versions[0]), rows).select("incident_id", "probabilities").orderBy("incident_id").collect())
+        assert registry.latest("tickets", ["priority"]) == {"priority": versions[-1]}
+    assert len(set(versions)) == 2 and scores[0] == scores[1]
+    with pytest.raises(FileNotFoundError):
+        registry.latest("other tickets", ["priority"])
+    with pytest.raises(FileNotFoundError, match="no published model"):
+        registry.load("unknown")

@@ -1,10 +1,9 @@
-"""Evaluators and leaderboards."""
+"""Leaderboards of models."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.evaluation import Evaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,38 +12,6 @@ from ticketlens.operators.metrics import binary_metrics, macro_metrics
 METRICS = ["accuracy", "precision", "recall", "f1"]
 
 
-class MacroF1Evaluator(Evaluator):
-    """Unweighted mean of per-class F1 over classes seen in labels or predictions (one aggregation)."""
-
-    def __init__(self, labelCol: str = "label", predictionCol: str = "prediction"):
-        super().__init__()
-        self.label_col = labelCol
-        self.prediction_col = predictionCol
-
-    def _evaluate(self, dataset: DataFrame) -> float:
-        row = macro_metrics(dataset, label=self.label_col, prediction=self.prediction_col).first()
-        return 0.0 if row is None or row["f1"] is None else float(row["f1"])
-
-    def isLargerBetter(self) -> bool:
-        return True
-
-
-class PositiveRecallEvaluator(Evaluator):
-    """Recall of class 1 (0 when there is no positive row)."""
-
-    def __init__(self, labelCol: str = "label", predictionCol: str = "prediction"):
-        super().__init__()
-        self.label_col = labelCol
-        self.prediction_col = predictionCol
-
-    def _evaluate(self, dataset: DataFrame) -> float:
-        row = binary_metrics(dataset, label=self.label_col, prediction=self.prediction_col).first()
-        return 0.0 if row is None else float(row["recall"])
-
-    def isLargerBetter(self) -> bool:
-        return True
-
-
 def leaderboard(scored: DataFrame, multiclass: bool, label: str = "label") -> DataFrame:
     """One row per model: accuracy, precision, recall and F1 on train and on test.
 

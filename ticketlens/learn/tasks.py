@@ -3,25 +3,29 @@
 ``train_task`` fits every learner of a task on the train split only, tunes
 the tree learners by 3-fold stratified cross-validation, saves each fitted
 ``PipelineModel`` (encoding, scaling, assembler and classifier together) and
-returns the leaderboard and the search scores.  Training features are
-persisted once and released at the end.
+returns the leaderboard and the search scores.  A finished training is kept
+with a digest of its rows and settings, so the same rows are trained once.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
+import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.learn import learners
-from ticketlens.learn.evaluation import MacroF1Evaluator, PositiveRecallEvaluator, leaderboard, order_models
+from ticketlens.learn.evaluation import leaderboard, order_models
 from ticketlens.learn.features import class_weight_column, fit_frequency_scaled, fit_one_hot_scaled
 from ticketlens.operators.splits import stratified_folds
-from ticketlens.session import output_dir
+from ticketlens.session import checkpoint_dir, output_dir, path_exists
 
 CHANGE_CATEGORICAL = ["ci_cat", "ci_subcat", "impact", "category", "alert_status", "kb_number"]
 RFC_NUMERIC = ["urgency", "priority", "number_cnt", "no_of_reassignments", "no_of_related_interactions",
@@ -34,8 +38,8 @@ class LearnerSpec:
     kind: str  # logistic | forest | boosted | ovr_boosted
     weights: str | None
     grid: dict[str, list] = field(default_factory=dict)
-    #: How many combinations of the grid a search draws; ``None`` tries all.
-    n_candidates: int | None = learners.CANDIDATES
+    #: How many combinations of the grid a sampled search draws; ``None`` tries all.
+    n_candidates: int | None = None
 
 
 @dataclass
@@ -50,6 +54,14 @@ class TaskSpec:
     learners: list[LearnerSpec] = field(default_factory=list)
 
 
+#: Columns of a finished training: one row for each learner.
+TRAINED_SCHEMA = ("model string, path string, scores string, train_accuracy double, train_precision double, train_recall double, "
+                  "train_f1 double, test_accuracy double, test_precision double, test_recall double, test_f1 double")
+
+#: Training rows for each partition: small tables are fitted in few tasks, as every tree takes several jobs.
+_ROWS_PER_TASK = 100_000
+
+
 @dataclass
 class TaskResult:
     leaderboard: DataFrame
@@ -58,17 +70,15 @@ class TaskResult:
 
 
 def _estimator(kind: str, n_weight: float, multiclass: bool):
+    """The estimator and the name of its parameter for the number of trees."""
     if kind == "logistic":
         return learners.logistic(n_weight, multinomial=multiclass), None
     if kind == "forest":
-        est = learners.forest()
-        return est, est
+        return learners.forest(), "numTrees"
     if kind == "boosted":
-        est = learners.boosted()
-        return est, est
+        return learners.boosted(), "maxIter"
     if kind == "ovr_boosted":
-        base = learners.boosted()
-        return learners.one_vs_rest(base), base
+        return learners.one_vs_rest(learners.boosted()), "maxIter"
     raise ValueError(kind)
 
 
@@ -82,52 +92,75 @@ def fit_features(spec: TaskSpec, train: DataFrame):
     return fit_frequency_scaled(train, spec.categorical, spec.numeric)
 
 
-def train_task(spark: SparkSession, tables_dir: str, spec: TaskSpec, only: list[str] | None = None, models_root: str | None = None) -> TaskResult:
-    """Train the learners of a task (or ``only`` some), each with the search its spec asks for."""
-    rows = task_rows(spec, spark, tables_dir)
-    train = rows.filter(F.col("split") == "train")
+def content_digest(rows: DataFrame) -> str:
+    """A digest of the rows, whatever their order: equal tables have equal digests."""
+    row = F.xxhash64(*rows.columns).cast("decimal(38,0)")
+    return hashlib.sha256(str(tuple(rows.agg(F.count(F.lit(1)), F.sum(row), F.bit_xor(F.xxhash64(*rows.columns))).first())).encode()).hexdigest()
+
+
+def scored(model: PipelineModel, rows: DataFrame, name: str = "probabilities") -> DataFrame:
+    """Add the array of class probabilities to raw rows."""
+    prepared = PipelineModel(stages=model.stages[:-1]).transform(rows)
+    return learners.class_probabilities(model.stages[-1], prepared, name).select(*rows.columns, name)
+
+
+def _train(spec: TaskSpec, ls: LearnerSpec, vectors: DataFrame, effort: str):
+    """The fitted classifier of one learner and what its search found."""
+    train = vectors.where("split = 'train'")
+    train = train.withColumn("weight", class_weight_column(train, spec.label, ls.weights)).select("label", "fold", "weight", "features")
+    n_weight = train.agg(F.sum("weight")).first()[0] or 1.0
+    estimator, size = _estimator(ls.kind, float(n_weight), spec.multiclass)
+    if not ls.grid:
+        return learners.fit(estimator, train), []
+    combos = learners.chosen_candidates(ls.grid, ls.n_candidates, effort)
+    found = learners.search(train, estimator, size, combos, spec.multiclass)
+    chosen = max(range(len(found)), key=lambda i: found[i])
+    scores = [{"task": spec.name, "model": ls.name, "candidate": i, "params": json.dumps(combo, sort_keys=True),
+               "mean_score": float(score), "metric": "macro_f1" if spec.multiclass else "recall", "chosen": i == chosen}
+              for i, (combo, score) in enumerate(zip(combos, found))]
+    return learners.fit(estimator, train, combos[chosen]), scores
+
+
+def train_task(spark: SparkSession, tables_dir: str, spec: TaskSpec, only: list[str] | None = None, models_root: str | None = None,
+               effort: str = learners.QUICK) -> TaskResult:
+    """Train the learners of a task (or ``only`` some), each with a search of the given effort.
+
+    Learners already trained on the same rows, with the same settings, are not
+    trained again.
+    """
+    checkpoint_dir(spark)
     root = models_root or output_dir(spark, "models", spec.name)
-    feats = fit_features(spec, train)
-    folded = stratified_folds(train, spec.label)
-    prepared = feats.stage.transform(folded).persist()
-    evaluator = MacroF1Evaluator() if spec.multiclass else PositiveRecallEvaluator()
-    scored_parts, scores, paths = [], [], {}
-    try:
-        for ls in spec.learners:
-            if only is not None and ls.name not in only:
-                continue
-            weighted = prepared.withColumn("weight", class_weight_column(prepared, spec.label, ls.weights))
-            n_weight = weighted.agg(F.sum("weight")).first()[0] or 1.0
-            est, tuned = _estimator(ls.kind, float(n_weight), spec.multiclass)
-            inner = Pipeline(stages=[learners.assembler(feats.feature_cols), est])
-            combos = learners.candidates(ls.grid, ls.n_candidates) if tuned is not None else []
-            if combos:
-                # One-vs-rest already trains its per-class models concurrently.
-                parallel = 2 if ls.kind == "ovr_boosted" else 4
-                cv = learners.search(weighted, inner, tuned, combos, evaluator, parallelism=parallel)
-                best = cv.bestModel
-                metrics = list(cv.avgMetrics)
-                chosen = max(range(len(metrics)), key=lambda i: metrics[i])
-                for i, (combo, m) in enumerate(zip(combos, metrics)):
-                    scores.append({"task": spec.name, "model": ls.name, "candidate": i,
-                                   "params": json.dumps(combo, sort_keys=True), "mean_score": float(m),
-                                   "metric": "macro_f1" if spec.multiclass else "recall", "chosen": i == chosen})
-            else:
-                best = inner.fit(weighted)
-            model = PipelineModel(stages=[feats.stage, *best.stages])
-            path = f"{root}/{ls.name}"
-            model.write().overwrite().save(path)
-            paths[ls.name] = path
-            scored = model.transform(rows).select(
-                F.lit(ls.name).alias("model"), "split", F.col("label"), F.col("prediction")
-            )
-            scored_parts.append(scored)
-        union = scored_parts[0]
-        for part in scored_parts[1:]:
-            union = union.unionByName(part)
-        board = leaderboard(union, spec.multiclass).persist()
-        board.count()
-    finally:
-        prepared.unpersist()
-    names = [ls.name for ls in spec.learners if only is None or ls.name in only]
-    return TaskResult(order_models(board, names), scores, paths)
+    wanted = [ls for ls in spec.learners if only is None or ls.name in only]
+    rows = task_rows(spec, spark, tables_dir).select(
+        "incident_id", "split", "label", F.col("label").cast("int").alias(spec.label), *spec.categorical, *spec.numeric).checkpoint()
+    digest = content_digest(rows)
+    places = {ls.name: f"{root}/{ls.name}-" + hashlib.sha256(f"{digest} {ls} {spec.encoding} {effort}".encode()).hexdigest()[:20]
+              for ls in wanted}
+    missing = [ls for ls in wanted if not path_exists(spark, f"{places[ls.name]}/trained/_SUCCESS")]
+    if missing:
+        feats = fit_features(spec, rows.where("split = 'train'"))
+        folded = stratified_folds(rows.where("split = 'train'"), spec.label).unionByName(rows.where("split != 'train'"), allowMissingColumns=True)
+        assembler = learners.assembler(feats.feature_cols)
+        vectors = assembler.transform(feats.stage.transform(folded)).select("split", "label", spec.label, "fold", "features")
+        vectors = vectors.coalesce(max(1, rows.count() // _ROWS_PER_TASK)).checkpoint().persist()
+
+        def learn(ls: LearnerSpec) -> None:
+            model, scores = _train(spec, ls, vectors, effort)
+            path = f"{places[ls.name]}/{uuid.uuid4().hex}"
+            PipelineModel(stages=[feats.stage, assembler, model]).save(path)
+            predicted = learners.class_probabilities(model, vectors).select(
+                F.lit(ls.name).alias("model"), "split", "label", learners.likeliest("probabilities").alias("prediction"))
+            board = leaderboard(predicted, spec.multiclass).withColumns({"path": F.lit(path), "scores": F.lit(json.dumps(scores))})
+            names = [part.split()[0] for part in TRAINED_SCHEMA.split(", ")]
+            board.select(names).coalesce(1).write.mode("overwrite").parquet(f"{places[ls.name]}/trained")
+
+        try:
+            with ThreadPoolExecutor(len(missing)) as pool:
+                list(pool.map(inheritable_thread_target(spark)(learn), missing))
+        finally:
+            vectors.unpersist()
+    trained = spark.read.schema(TRAINED_SCHEMA).parquet(*[f"{place}/trained" for place in places.values()])
+    kept = {r.model: r for r in trained.select("model", "path", "scores").collect()}
+    return TaskResult(order_models(trained.drop("path", "scores"), [ls.name for ls in wanted]),
+                      [score for ls in wanted for score in json.loads(kept[ls.name].scores)],
+                      {name: r.path for name, r in kept.items()})

@@ -91,14 +91,14 @@ def check_times(df: DataFrame, cols: Iterable[str] = TIME_COLUMNS) -> DataFrame:
     return found.select(F.inline(F.array(*invalid)))
 
 
-def type_tickets(raw: DataFrame) -> DataFrame:
+def type_tickets(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """The cleaning steps that look at one row only: urgency, presence flags, defaults and times.
 
     No row is dropped and no value comes from other rows, so this also prepares
-    single tickets for scoring.
+    single tickets for scoring.  ``keep`` names further columns to carry along.
     """
     df = raw.withColumn("urgency", normalize_urgency("urgency"))
-    return parse_timestamps(fill_defaults(presence_flags(df))).select(*CLEAN_COLUMNS)
+    return parse_timestamps(fill_defaults(presence_flags(df))).select(*keep, *CLEAN_COLUMNS)
 
 
 def clean_tickets(raw: DataFrame) -> DataFrame:

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.learn import learners
-from ticketlens.learn.tasks import CHANGE_CATEGORICAL, RFC_NUMERIC, LearnerSpec, TaskSpec, train_task
+from ticketlens.learn.registry import Candidate, ModelRegistry
+from ticketlens.learn.tasks import CHANGE_CATEGORICAL, RFC_NUMERIC, LearnerSpec, TaskSpec, content_digest, scored, train_task
 from ticketlens.operators.cleaning import type_tickets
 from ticketlens.operators.features import with_durations
 from ticketlens.plans.model_inputs import change_rows, priority_rows, routing_rows
 from ticketlens.session import output_dir
 from ticketlens.sources.snapshot import parse_snapshot_lines, typed_tickets
-from ticketlens.sources.tables import read_snapshot_lines
+from ticketlens.sources.tables import read_snapshot_lines, read_tickets
 
 
 PRIORITY = TaskSpec(
@@ -46,8 +49,8 @@ FAILURE = TaskSpec(
 TASKS = {t.name: t for t in (PRIORITY, ROUTING, RFC, FAILURE)}
 
 
-def _board(spark: SparkSession, tables_dir: str, spec: TaskSpec) -> DataFrame:
-    result = train_task(spark, tables_dir, spec)
+def _board(spark: SparkSession, tables_dir: str, spec: TaskSpec, effort: str = learners.QUICK) -> DataFrame:
+    result = train_task(spark, tables_dir, spec, effort=effort)
     path = output_dir(spark, "leaderboards", spec.name)
     result.leaderboard.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(
@@ -60,6 +63,21 @@ def priority_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _board(spark, tables_dir, PRIORITY)
 
 
+def priority_model_full_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same four classifiers after trying every combination of their grids; a run for a cluster and a night.
+
+    ``n_candidates`` is the number of combinations tried; their scores are
+    written beside the leaderboard.
+    """
+    result = train_task(spark, tables_dir, PRIORITY, effort=learners.FULL)
+    spark.createDataFrame(result.scores, SCORE_SCHEMA).write.mode("overwrite").parquet(output_dir(spark, "full_search", "scores"))
+    tried = {ls.name: sum(s["model"] == ls.name for s in result.scores) or 1 for ls in PRIORITY.learners}
+    counts = spark.createDataFrame(list(tried.items()), "model string, n_candidates long")
+    board = result.leaderboard.join(F.broadcast(counts), "model")
+    board.write.mode("overwrite").parquet(output_dir(spark, "full_search", "leaderboard"))
+    return board
+
+
 def routing_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four classifiers routing tickets to three category classes; macro metrics."""
     return _board(spark, tables_dir, ROUTING)
@@ -129,58 +147,72 @@ def cross_validation_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scores(spark, tables_dir, PRIORITY, ["random_forest", "boosted_trees", "boosted_trees_binned"])
 
 
-# The model each task uses for scoring new tickets.
-SCORING_MODELS = {"priority": "random_forest", "routing": "boosted_trees", "rfc": "boosted_trees_balanced",
-                  "failure": "random_forest"}
+def registry(spark: SparkSession) -> ModelRegistry:
+    return ModelRegistry(spark, output_dir(spark, "model_registry"))
 
 
-def scoring_root(spark: SparkSession, tables_dir: str) -> str:
-    """Folder of the scoring models trained on one set of tables."""
-    return output_dir(spark, "scoring_models", hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16])
+def publish_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train all four tasks and publish the model with the highest test F1 of each; ties go to recall, then to the name."""
 
+    def best(spec: TaskSpec) -> Candidate:
+        result = train_task(spark, tables_dir, spec)
+        row = min(result.leaderboard.collect(), key=lambda r: (-r.test_f1, -r.test_recall, r.model))
+        return Candidate(spec.name, row.model, result.model_paths[row.model], trained_on, row.test_precision, row.test_recall, row.test_f1)
 
-def train_scoring_models(spark: SparkSession, tables_dir: str) -> str:
-    """Train and save the scoring model of every task; the folder's list of models is written last."""
-    root = scoring_root(spark, tables_dir)
-    saved = [(task, train_task(spark, tables_dir, TASKS[task], only=[name], models_root=f"{root}/{task}").model_paths[name])
-             for task, name in SCORING_MODELS.items()]
-    spark.createDataFrame(saved, "task string, path string").coalesce(1).write.mode("overwrite").parquet(f"{root}/list")
-    return root
+    trained_on = content_digest(read_tickets(spark, tables_dir))
+    with ThreadPoolExecutor(len(TASKS)) as pool:
+        chosen = list(pool.map(inheritable_thread_target(spark)(best), TASKS.values()))
+    return registry(spark).publish(chosen).select("task", "model", "model_version", "test_precision", "test_recall", "test_f1")
 
 
-def has_scoring_models(spark: SparkSession, root: str) -> bool:
-    """Whether ``root`` holds a finished set of models."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/list/_SUCCESS")
-    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+def published_versions(spark: SparkSession, tables_dir: str, tasks: Iterable[str] = tuple(TASKS)) -> dict[str, str]:
+    """The version to score with for each task: the last one published for the present ticket table."""
+    return registry(spark).latest(content_digest(read_tickets(spark, tables_dir)), tasks)
 
 
-def load_scoring_models(spark: SparkSession, root: str) -> dict[str, PipelineModel]:
-    """The saved model of every task; an error if they have not been trained."""
-    if not has_scoring_models(spark, root):
-        raise FileNotFoundError(f"no scoring models in {root}: run train_scoring_models first")
-    return {r.task: PipelineModel.load(r.path) for r in spark.read.parquet(f"{root}/list").orderBy("task").collect()}
-
-
-def score_tickets(models: dict[str, PipelineModel], tickets: DataFrame) -> DataFrame:
-    """``incident_id`` and the prediction of each model for every raw ticket row.
+def risk_columns(models: dict[str, PipelineModel], tickets: DataFrame, keep: Iterable[str] = ("incident_id",)) -> DataFrame:
+    """``keep`` and, for each task, the predicted class and the array of class probabilities of every raw ticket row.
 
     All fill values are part of the saved models: no row is left out, and a
     ticket scores the same alone or among others.
     """
-    scored = with_durations(type_tickets(tickets))
+    keep = list(keep)
+    found = with_durations(type_tickets(tickets, [c for c in keep if c != "incident_id"]))
     for task, model in models.items():
-        kept = scored.columns
-        scored = model.transform(scored).select(*kept, F.col("prediction").cast("int").alias(f"{task}_prediction"))
-    return scored.select("incident_id", *[f"{t}_prediction" for t in models])
+        found = scored(model, found, f"{task}_probabilities")
+        p = F.col(f"{task}_probabilities")
+        chosen = learners.likeliest(p) if TASKS[task].multiclass else (F.coalesce(F.get(p, 1), F.lit(0.0)) > 0.5).cast("int")
+        found = found.withColumn(f"{task}_prediction", chosen)
+    return found.select(*keep, *[f"{t}_{c}" for t in models for c in ("prediction", "probabilities")])
 
 
-def score_new_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every ticket of the CSV snapshots (new incident ids) with saved models.
+def score_tickets(models: dict[str, PipelineModel], tickets: DataFrame) -> DataFrame:
+    """``incident_id`` and the prediction of each model for every raw ticket row."""
+    return risk_columns(models, tickets).select("incident_id", *[f"{t}_prediction" for t in models])
 
-    The models of these tables are trained on the first run only.
-    """
-    root = scoring_root(spark, tables_dir)
-    if not has_scoring_models(spark, root):
-        train_scoring_models(spark, tables_dir)
-    new = typed_tickets(parse_snapshot_lines(read_snapshot_lines(spark, tables_dir))).drop("file_name", "line_no")
-    return score_tickets(load_scoring_models(spark, root), new)
+
+def _probability(task: str, k: int = 1) -> F.Column:
+    return F.coalesce(F.get(f"{task}_probabilities", F.lit(k)), F.lit(0.0))
+
+
+def score_new_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every ticket of the CSV snapshots (new incident ids) with the published models."""
+    saved = registry(spark)
+    models = {task: saved.load(version) for task, version in published_versions(spark, tables_dir).items()}
+    return score_tickets(models, typed_tickets(parse_snapshot_lines(read_snapshot_lines(spark, tables_dir)), ()))
+
+
+def scored_ticket_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions, class probabilities and model versions for every accepted snapshot line, written as an audit table."""
+    saved, versions = registry(spark), published_versions(spark, tables_dir)
+    lines = typed_tickets(parse_snapshot_lines(read_snapshot_lines(spark, tables_dir)), ["line_id"])
+    found = risk_columns({task: saved.load(v) for task, v in versions.items()}, lines, ["line_id", "incident_id"])
+    audit = output_dir(spark, "scored_tickets")
+    found.select(
+        "line_id", "incident_id",
+        F.col("priority_prediction").alias("high_priority"), _probability("priority").alias("high_priority_probability"),
+        F.col("routing_prediction").alias("routing_class"), *[_probability("routing", k).alias(f"routing_probability_{k}") for k in range(3)],
+        F.col("rfc_prediction").alias("rfc_generated"), _probability("rfc").alias("rfc_probability"),
+        F.col("failure_prediction").alias("change_failed"), _probability("failure").alias("change_failed_probability"),
+        *[F.lit(versions[task]).alias(f"{task}_version") for task in TASKS]).write.mode("overwrite").parquet(audit)
+    return spark.read.parquet(audit)

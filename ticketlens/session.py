@@ -61,3 +61,9 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for tables and models the jobs write (shared storage on a cluster)."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or _join(warehouse_dir(spark), "ticketlens")
     return _join(root, *parts)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store ``path`` points to."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
