@@ -160,9 +160,10 @@ def test_forest_of_first_trees(spark):
 def test_probabilities_add_up_and_agree_with_the_prediction(spark):
     rows = _noisy(spark, 3)
     model = learners.fit(learners.one_vs_rest(learners.boosted()), rows, {"maxIter": 3, "maxDepth": 2})
-    for row in learners.class_probabilities(model, model.transform(rows)).withColumn("likeliest", learners.likeliest("probabilities")).collect():
+    voted = model.transform(rows).select("features", F.col("prediction").alias("voted"))
+    for row in learners.class_probabilities(model, voted).withColumn("likeliest", learners.likeliest("probabilities")).collect():
         assert sum(row.probabilities) == pytest.approx(1) and all(0 <= p <= 1 for p in row.probabilities)
-        assert row.likeliest == row.prediction
+        assert row.likeliest == row.voted
 
 
 def test_same_rows_are_trained_once(spark, small_dir, priority_result):

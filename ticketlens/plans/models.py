@@ -19,6 +19,8 @@ from ticketlens.plans.model_inputs import change_rows, priority_rows, routing_ro
 from ticketlens.session import output_dir
 from ticketlens.sources.snapshot import parse_snapshot_lines, typed_tickets
 from ticketlens.sources.tables import read_snapshot_lines, read_tickets
+from ticketlens.streaming.ledger import Epochs
+from ticketlens.streaming.triage import run_triage
 
 
 PRIORITY = TaskSpec(
@@ -151,8 +153,8 @@ def registry(spark: SparkSession) -> ModelRegistry:
     return ModelRegistry(spark, output_dir(spark, "model_registry"))
 
 
-def publish_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train all four tasks and publish the model with the highest test F1 of each; ties go to recall, then to the name."""
+def publish_models(spark: SparkSession, tables_dir: str, tasks: Iterable[str] = tuple(TASKS)) -> DataFrame:
+    """Train the tasks and publish the model with the highest test F1 of each; ties go to recall, then to the name."""
 
     def best(spec: TaskSpec) -> Candidate:
         result = train_task(spark, tables_dir, spec)
@@ -161,7 +163,7 @@ def publish_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     trained_on = content_digest(read_tickets(spark, tables_dir))
     with ThreadPoolExecutor(len(TASKS)) as pool:
-        chosen = list(pool.map(inheritable_thread_target(spark)(best), TASKS.values()))
+        chosen = list(pool.map(inheritable_thread_target(spark)(best), [TASKS[task] for task in tasks]))
     return registry(spark).publish(chosen).select("task", "model", "model_version", "test_precision", "test_recall", "test_f1")
 
 
@@ -216,3 +218,30 @@ def scored_ticket_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("failure_prediction").alias("change_failed"), _probability("failure").alias("change_failed_probability"),
         *[F.lit(versions[task]).alias(f"{task}_version") for task in TASKS]).write.mode("overwrite").parquet(audit)
     return spark.read.parquet(audit)
+
+
+TRIAGE_SCHEMA = ("incident_id string, change_id long, loaded_at timestamp, high_priority int, high_priority_probability double, "
+                 "routing_class int, priority_version string, routing_version string")
+
+
+def triage_new_tickets(spark: SparkSession, tables_dir: str, feed_dir: str, root: str) -> DataFrame:
+    """High priority and routing class of each ticket of the change feed in ``feed_dir`` that the ticket table lacks.
+
+    Each is scored once, as it first arrives, with the published models.  The
+    versions in use when the stream began stay in use after a restart under ``root``.
+    """
+    saved, versions = registry(spark), Epochs(spark, f"{root}/versions", "task string, version string")
+    in_use = {r.task: r.version for r in versions.rows().collect()}
+    if not in_use:
+        in_use = published_versions(spark, tables_dir, ["priority", "routing"])
+        versions.write(spark.createDataFrame(list(in_use.items()), "task string, version string"), 0)
+    models = {task: saved.load(version) for task, version in in_use.items()}
+
+    def score(images: DataFrame) -> DataFrame:
+        found = risk_columns(models, images, ["incident_id", "change_id", "loaded_at"])
+        return found.select(
+            "incident_id", "change_id", "loaded_at", F.col("priority_prediction").alias("high_priority"),
+            _probability("priority").alias("high_priority_probability"), F.col("routing_prediction").alias("routing_class"),
+            F.lit(in_use["priority"]).alias("priority_version"), F.lit(in_use["routing"]).alias("routing_version"))
+
+    return run_triage(spark, feed_dir, read_tickets(spark, tables_dir), score, TRIAGE_SCHEMA, f"{root}/stream")
