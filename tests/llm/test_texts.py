@@ -25,6 +25,7 @@ from ticketlens.llm import (
     sentence_pieces,
     warc,
 )
+from ticketlens.llm.components import connected_components
 from ticketlens.llm.neighbours import with_next_row
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -260,3 +261,12 @@ def test_mixing_meets_its_targets(spark):
     assert shares["en"] / sum(shares.values()) == pytest.approx(0.5, abs=0.04)
     assert sum(shares.values()) == pytest.approx(0.3 * 6000 * 21, rel=0.08)
     assert plan.count() == 6000 and mixing.sampling_plan(plan.drop("topic").limit(0)).count() == 0
+
+
+def test_contracted_links_connect_the_same_texts(spark):
+    rng = random.Random(5)
+    links = [(rng.randrange(300), rng.randrange(300, 330)) for _ in range(250)] + [(n, p) for n in range(1000, 1400) for p in range(2000, 2030)]
+    table_of = spark.createDataFrame(links, "a long, b long")
+    fewer = dart_minhash._contracted(table_of)
+    assert fewer.count() < 250 + 400 + 30
+    assert sorted(connected_components(fewer).collect()) == sorted(connected_components(table_of).collect())

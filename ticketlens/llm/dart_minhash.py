@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -120,7 +120,7 @@ def signatures(documents: DataFrame) -> DataFrame:
 
 
 def _first_candidates(texts: DataFrame) -> DataFrame:
-    """Some pairs ``a, b`` of different texts that share a band, linear in the number of texts.
+    """Some pairs of a text ``a`` and a pivot ``b`` that share a band, linear in the number of texts.
 
     Within a band's group every member is compared with up to three others: the
     one in the largest groups overall (in a family of edited copies that is
@@ -135,7 +135,18 @@ def _first_candidates(texts: DataFrame) -> DataFrame:
         F.max(F.struct("central", "id"))["id"].alias("p0"), F.min("id").alias("p1"),
         F.max(F.struct(F.xxhash64("id", "key").alias("h"), "id"))["id"].alias("p2"))
     spread = members.join(pivots, "key").select("id", F.explode(F.array_distinct(F.array("p0", "p1", "p2"))).alias("p"))
-    return spread.where("id != p").select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b")).distinct()
+    return spread.where("id != p").select(F.col("id").alias("a"), F.col("p").alias("b")).distinct()
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    """Fewer links that connect the same texts: each text keeps its link to its smallest pivot, and so do its other pivots.
+
+    A text has at most three pivots a band, but many texts share them, so a
+    large family keeps about one link for each text.
+    """
+    nearest = links.withColumn("c", F.min("b").over(Window.partitionBy("a")))
+    return nearest.select("a", F.col("c").alias("b")).union(nearest.select(F.col("b").alias("a"), F.col("c").alias("b"))).where(
+        "a != b").distinct()
 
 
 class _Forest:
@@ -254,7 +265,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     bodies = rows.join(wanted, "id", "left_semi").select("id", "text").dropDuplicates(["id"]).checkpoint()
     links = (likely.join(bodies.select(F.col("id").alias("a"), F.col("text").alias("ta")), "a")
              .join(bodies.select(F.col("id").alias("b"), F.col("text").alias("tb")), "b")
-             .where(_similarity("ta", "tb") >= SIMILARITY).select("a", "b").checkpoint())
+             .where(_similarity("ta", "tb") >= SIMILARITY).select("a", "b"))
+    links = _contracted(links).checkpoint()
     joined = connected_components(links)
     joined = connected_components(links.union(_remaining_links(texts, rows, joined)))
     classes = texts.select("digest", "id").join(joined, "id", "left").select(
