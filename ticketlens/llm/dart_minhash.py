@@ -9,8 +9,8 @@ with a probability equal to their weighted Jaccard similarity.  Only about
 ``COORDINATES * log(COORDINATES)`` darts are thrown for a document of any length.
 
 Documents that agree in all coordinates of a band are candidates.  Their
-similarity is then computed exactly from their texts.  A few members of each
-band's group are compared with the others first, which joins most copies.
+similarity is then computed exactly from their texts.  Every text is first
+compared with a few pivots of its bands' groups, which joins most copies.
 Candidates that are still apart form families, and within a family all texts
 are compared with each other.
 """
@@ -120,29 +120,29 @@ def signatures(documents: DataFrame) -> DataFrame:
 
 
 def _first_candidates(texts: DataFrame) -> DataFrame:
-    """Some pairs of a text ``a`` and a pivot ``b`` that share a band, linear in the number of texts.
+    """At most three pairs of a text ``a`` and a pivot ``b`` for each text that shares a band with others.
 
-    Within a band's group every member is compared with up to three others: the
-    one in the largest groups overall (in a family of edited copies that is
-    the copy closest to the common original), the smallest id, and one chosen
-    by hash, which differs between bands.
+    Every band's group offers three pivots: the member in the largest groups
+    overall (in a family of edited copies that is the copy closest to the
+    common original), the smallest id, and one chosen by hash.  A text is
+    compared with the best of each kind over all its bands.
     """
     keys = texts.select("id", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = keys.join(shared, "key").checkpoint()
     central = members.groupBy("id").agg(F.sum("n").alias("central"))
     pivots = members.join(central, "id").groupBy("key").agg(
-        F.max(F.struct("central", "id"))["id"].alias("p0"), F.min("id").alias("p1"),
-        F.max(F.struct(F.xxhash64("id", "key").alias("h"), "id"))["id"].alias("p2"))
-    spread = members.join(pivots, "key").select("id", F.explode(F.array_distinct(F.array("p0", "p1", "p2"))).alias("p"))
-    return spread.where("id != p").select(F.col("id").alias("a"), F.col("p").alias("b")).distinct()
+        F.max(F.struct("central", "id")).alias("p0"), F.min("id").alias("p1"),
+        F.max(F.struct(F.xxhash64("id", "key").alias("h"), "id")).alias("p2"))
+    chosen = members.join(pivots, "key").groupBy("id").agg(F.array_distinct(F.array(
+        F.max("p0")["id"], F.min("p1"), F.max("p2")["id"])).alias("pivots"))
+    return chosen.select(F.col("id").alias("a"), F.explode("pivots").alias("b")).where("a != b")
 
 
 def _contracted(links: DataFrame) -> DataFrame:
     """Fewer links that connect the same texts: each text keeps its link to its smallest pivot, and so do its other pivots.
 
-    A text has at most three pivots a band, but many texts share them, so a
-    large family keeps about one link for each text.
+    Many texts share their pivots, so a large family keeps about one link for each text.
     """
     nearest = links.withColumn("c", F.min("b").over(Window.partitionBy("a")))
     return nearest.select("a", F.col("c").alias("b")).union(nearest.select(F.col("b").alias("a"), F.col("c").alias("b"))).where(
@@ -209,9 +209,8 @@ def _remaining_links(texts: DataFrame, rows: DataFrame, joined: DataFrame) -> Da
     """Links ``a, b`` between the components of ``joined`` for all texts that share a band and are alike."""
     component = F.coalesce("component", "id").alias("component")
     members = texts.select("id", F.explode("bands").alias("key")).join(joined, "id", "left").select("id", "key", component)
-    # Of two members one is the smallest id, which has been compared with the other.
     apart = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "n > 2 and low < high").select("key", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks"))
+        "low < high").select("key", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks"))
     groups = _in_block_pairs(members.join(apart, "key").join(texts.select("id", "packed"), "id"), "key", ["id", "component", "packed"])
     families = connected_components(groups.mapInPandas(_likely_families, "a long, b long")).withColumnRenamed("component", "family")
     bodies = (rows.select("id", "text").join(families, "id").dropDuplicates(["id"]).join(joined, "id", "left")
