@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.forecasting import naive
 from ticketlens.operators.joins import join_keys
 from ticketlens.plans.workload import CATEGORY_DAILY_SERIES_SQL, DAILY_SERIES_SQL, category_daily_series, daily_series
+from ticketlens.session import checkpoint_dir
 
 HORIZON = 180
 
@@ -197,3 +200,43 @@ def category_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFram
     Shows which forecaster to trust for which category before planning staff per category.
     """
     return backtest_table(category_daily_series(spark, tables_dir), ["ci_cat"])
+
+
+def best_forecasters(errors: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, model``: the forecaster with the lowest error of each series; naive where none has an error."""
+    lowest = F.min(F.when(F.col("mae").isNotNull() & ~F.isnan("mae"), F.struct("mae", "model"))).alias("best")
+    return errors.groupBy(*keys).agg(lowest).select(*keys, F.coalesce("best.model", F.lit("naive")).alias("model"))
+
+
+def planned_volume(series: DataFrame, keys: list[str], horizon: int = HORIZON) -> DataFrame:
+    """``keys, model, date, forecast`` of the next days, each series by its own best forecaster; the others are not run."""
+    arima, boosted, trend = _models()
+    best = best_forecasters(backtest_table(series, keys), keys).persist()
+    run = {
+        "naive": lambda own: naive.naive_forecast(own, keys, horizon),
+        "seasonal_arima": lambda own: arima.seasonal_arima_forecast(own, keys, horizon),
+        "trend_seasonal": lambda own: trend.predict(trend.fit(own, keys), naive.future_calendar(own, keys, horizon), keys),
+        # One regressor learns from all series, whoever uses it.
+        "boosted_lag": lambda own: boosted.recursive_forecast(boosted.fit(series, keys, ratio=None), own, keys, horizon),
+    }
+    parts = []
+    for name in sorted(r.model for r in best.select("model").distinct().collect()):
+        own = join_keys(series, best.where(F.col("model") == name).select(*keys), keys)
+        parts.append(run[name](own).select(*keys, F.lit(name).alias("model"), "date", F.col("forecast").cast("double").alias("forecast")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def capacity_plan(spark: SparkSession, tables_dir: str, horizon: int = HORIZON) -> DataFrame:
+    """Expected tickets per month, quarter and year of every asset category, for planning staff.
+
+    Periods hold forecast days only: ``n_days`` of them, without observed days.
+    """
+    checkpoint_dir(spark)
+    series = category_daily_series(spark, tables_dir).checkpoint()
+    if series.isEmpty():
+        return spark.createDataFrame([], "grain string, ci_cat string, period_start date, n_days long, model string, forecast_volume double")
+    days = planned_volume(series, ["ci_cat"], horizon)
+    periods = F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), F.trunc("date", g).alias("period_start")) for g in ("month", "quarter", "year")]))
+    return days.select("ci_cat", "model", "forecast", periods.alias("p")).groupBy("p.grain", "ci_cat", "p.period_start", "model").agg(
+        F.count(F.lit(1)).alias("n_days"), F.sum("forecast").alias("forecast_volume")).select(
+        "grain", "ci_cat", "period_start", "n_days", "model", "forecast_volume")
