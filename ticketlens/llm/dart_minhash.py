@@ -177,9 +177,15 @@ def _in_block_pairs(members: DataFrame, key: str, columns: list[str]) -> DataFra
 
 
 def _likely_families(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links that connect all members of different components whose signatures agree often enough."""
+    """Links that connect all members of different components whose signatures agree often enough.
+
+    Members are taken by id, so that the groups of different bands link a text
+    to the same few small ids.
+    """
     for frame in frames:
-        for first, blocks, ids, components, packed in frame.itertuples(index=False):
+        for first, *members in frame.itertuples(index=False):
+            order = np.argsort(members[1])
+            blocks, ids, components, packed = (m[order] for m in members)
             bits = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, COORDINATES)
             forest = _Forest(ids)
             for left in np.flatnonzero(blocks == first):
@@ -212,7 +218,8 @@ def _remaining_links(texts: DataFrame, rows: DataFrame, joined: DataFrame) -> Da
     apart = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("key", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks"))
     groups = _in_block_pairs(members.join(apart, "key").join(texts.select("id", "packed"), "id"), "key", ["id", "component", "packed"])
-    families = connected_components(groups.mapInPandas(_likely_families, "a long, b long")).withColumnRenamed("component", "family")
+    likely = groups.mapInPandas(_likely_families, "a long, b long").distinct()
+    families = connected_components(_contracted(likely.select(F.col("b").alias("a"), F.col("a").alias("b")))).withColumnRenamed("component", "family")
     bodies = (rows.select("id", "text").join(families, "id").dropDuplicates(["id"]).join(joined, "id", "left")
               .select("id", "family", component, "text").checkpoint())
     sizes = bodies.groupBy("family").agg(F.ceil((F.sum(F.length("text")) + 1) / BLOCK_CHARS).alias("blocks"))
