@@ -192,3 +192,9 @@ def test_level_shift_finds_the_step(spark):
     days = [("a", f"2022-01-0{i + 1}", v) for i, v in enumerate([1, 1, 5, 5])] + [("b", "2022-01-01", 7)]
     series = spark.createDataFrame(days, "k string, date string, incident_volume long")
     assert sorted(map(tuple, volume.level_shift(series, ["k"]).collect())) == [("a", "2022-01-03", 1.0, 5.0), ("b", None, None, 7.0)]
+
+
+def test_summary_of_an_empty_table_names_every_column(spark):
+    empty = spark.createDataFrame([], "a int, b double")
+    for describe in (profiling.describe_numeric, profiling.approx_describe_numeric):
+        assert {(r.column_name, r.n, r["mean"]) for r in describe(empty, ["a", "b"]).collect()} == {("a", 0, None), ("b", 0, None)}

@@ -59,7 +59,7 @@ TRAINED_SCHEMA = ("model string, path string, scores string, train_accuracy doub
                   "train_f1 double, test_accuracy double, test_precision double, test_recall double, test_f1 double")
 
 #: Training rows for each partition: small tables are fitted in few tasks, as every tree takes several jobs.
-_ROWS_PER_TASK = 100_000
+_ROWS_PER_TASK = 20_000
 
 
 @dataclass

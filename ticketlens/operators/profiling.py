@@ -94,10 +94,11 @@ def schema_profile(df: DataFrame) -> DataFrame:
 
 
 def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column_name, value) rows of the given numeric columns, as doubles."""
+    """(column_name, value) rows of the given numeric columns, as doubles; one more null for each, so that an empty table has all columns."""
+    names = df.sparkSession.createDataFrame([(c, None) for c in cols], "column_name string, value double")
     return df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
         [], list(cols), "column_name", "value"
-    )
+    ).unionByName(names)
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str], partitions: int | None = None) -> DataFrame:
