@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from ticketlens.llm import (
@@ -110,15 +111,15 @@ def test_encoding_round_trip(spark, texts):
     assert {r.doc_id: r.text for r in sentence_pieces.decode(encoded).collect()} == dict(enumerate(texts))
 
 
-def test_encoding_finds_the_best_segmentation():
-    pieces = sentence_pieces.load(sentence_pieces.model_bytes())
-    ids = {content: i for i, content in enumerate(pieces.content) if content and i not in set(pieces.byte_ids.tolist())}
-    for word in (b" the", b" ingenious", b" thndly", b"   x"):
-        best = [0.0] + [-math.inf] * len(word)
-        for end in range(1, len(word) + 1):
-            best[end] = max((best[s] + pieces.scores[ids[word[s:end]]] for s in range(end) if word[s:end] in ids), default=-math.inf)
-        found = np.frombuffer(sentence_pieces.encode_words([word], pieces)[0], np.int32)
-        assert sum(pieces.scores[i] for i in found) == pytest.approx(best[-1])
+def test_encoding_equals_the_merges_of_the_model():
+    model = sentence_pieces.model_bytes()
+    own = sentencepiece.SentencePieceProcessor(model_proto=model)
+    rng = random.Random(5)
+    alphabet = ["the", "ing", "token", "iz", "ation", "e", "s", "t", "a", " ", " ", "  ", "\n", "\t", "é", "日", "漢", "½", "7", ".", "-"]
+    made = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 40))) for _ in range(3000)]
+    made += [" " * n + end for n in range(70) for end in ("", "x", "漢")] + ["The tokenization of ingredients"]
+    found = sentence_pieces.Encoder(model).encode(made)
+    assert [ids.tolist() for ids in found] == own.encode(made)
 
 
 def test_personal_data_equals_regular_expressions(spark):
@@ -149,11 +150,26 @@ def test_personal_data_equals_regular_expressions(spark):
     ("DE89 3704 0044 0532 0130 00", "IBAN: ", " at the bank"),
     ("GB82WEST12345698765432", "iban=", ", paid"),
     ("1234 5678 9012", "account no: ", " was closed"),
+    ("24be64439e3e49cf46b2", '{"token": "', '", "page": 2}'),
+    ("24be64439e3e49cf46b2", 'apiKey = "', '"'),
+    ("wJalrXUtnFEMI/K7MDENG", "secret_access_key = ", " # made up"),
+    ("24be64439e3e.49cf46b2", "Authorization: Bearer ", "\nAccept: any"),
 ])
 def test_identifiers_are_found_to_their_end(value, before, after):
     assert personal_data.mask_text(before + value + after) == f"{before}<ACCOUNT>{after}"
 
 
+@pytest.mark.parametrize("address, masked", [
+    # Invented addresses.
+    ("https://x.example/list?page=2&sort=up", "https://x.example/list?page=2&sort=up"),
+    ("https://x.example/a?page=2&user_name=ann&x=1#top", "https://x.example/a?page=2&user_name=<URL>&x=1#top"),
+    ("ftp://ann:pass@host/file", "ftp://<URL>@host/file"),
+    ("see http://x.example/?q=ann%40b.example now", "see http://x.example/?q=<URL> now"),
+])
+def test_only_telling_parts_of_web_addresses_are_masked(address, masked):
+    assert personal_data.mask_text(address) == masked
+
+
 def test_quality_learns_from_a_table_of_labels(spark):
     rng = random.Random(8)
     texts = [prose(rng, 40).capitalize() + "." if i % 3 else "#$%& 11 22 " * 20 for i in range(120)]
@@ -173,7 +189,7 @@ def test_quality_learns_from_examples(spark):
     bad = [" ".join(f"{w}!! $$$" for w in prose(rng, 40).upper().split()) for _ in range(40)]
     model = quality.fit(good[:90], bad[:30])
     assert quality.probabilities(good[90:], model).min() > quality.KEEP_SCORE > quality.probabilities(bad[30:], model).max()
-    scored = quality.score(table(spark, [None, "", good[0] * 50]), model).orderBy("doc_id").collect()
+    scored = quality.score(table(spark, [None, "", good[0] * 50]).withColumn("score", F.lit("own")), model).orderBy("doc_id").collect()
     assert all(0 <= r.score <= 1 for r in scored) and scored[2].score > 0.3
 
 
@@ -182,10 +198,11 @@ def test_language_by_compression(spark):
     words = [prose(rng, 60).split() for _ in range(2)]
     rows = [(i, " ".join(rng.choices(words[i % 2], k=50)), "xy"[i % 2]) for i in range(80)]
     model = language.train(spark.createDataFrame(rows[:60], "doc_id long, text string, lang string"), "text", "lang")
-    asked = spark.createDataFrame([r[:2] for r in rows[60:]] + [(100, None), (101, "12 !"), (102, "")], "doc_id long, text string")
+    asked = spark.createDataFrame([r[:2] for r in rows[60:]] + [(100, None), (101, "12 ! ½²Ⅷ"), (102, "")], "doc_id long, text string")
     found = {r.doc_id: r.closest for r in language.identify(asked, model).collect()}
     assert all(found[i] == lang for i, _, lang in rows[60:])
     assert found[100] == found[101] == found[102] == "und"
+    assert language.letters_only("हिन्दी, 1") == "हिन्दी "
 
 
 def test_search_equals_scoring_everything(spark, texts):
@@ -263,6 +280,13 @@ def test_mixing_meets_its_targets(spark):
     assert plan.count() == 6000 and mixing.sampling_plan(plan.drop("topic").limit(0)).count() == 0
 
 
+def test_mixing_uses_the_topics_of_the_documents(spark):
+    rows = spark.range(2000).selectExpr("id AS doc_id", "'w w w' AS text", "'en' AS lang", "'s' AS source", "if(id % 4 = 0, 'law', 'art') AS topic")
+    chosen = mixing.sampling_plan(rows, {"topic": {"law": 0.5, "art": 0.5}}, keep=0.4).where("chosen")
+    counts = {r.topic: r["count"] for r in chosen.groupBy("topic").count().collect()}
+    assert set(counts) == {"law", "art"} and counts["law"] == pytest.approx(counts["art"], rel=0.2)
+
+
 def test_contracted_links_connect_the_same_texts(spark):
     rng = random.Random(5)
     links = [(rng.randrange(300), rng.randrange(300, 330)) for _ in range(250)] + [(n, p) for n in range(1000, 1400) for p in range(2000, 2030)]

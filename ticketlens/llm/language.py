@@ -10,11 +10,11 @@ small, the document is rejected: ``accepted`` is false and ``lang`` is ``und``.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import DataFrame
 
@@ -27,7 +27,8 @@ LEVEL = 3
 #: The least relative gap between the two smallest totals.
 LEAST_MARGIN = 0.01
 UNDETERMINED = "und"
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+#: Vowel signs and other marks belong to the letters before them; digits, fractions and Roman numeral signs are no letters.
+_NO_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 
 
 @dataclass(frozen=True)
@@ -44,10 +45,14 @@ def train(rows: DataFrame, text: str, lang: str, passages: int = PASSAGES, passa
 
 
 def letters_only(text: str) -> str:
-    """The text in lower case with everything but letters turned into single blanks."""
+    """The text in lower case with everything but letters and the marks on them turned into single blanks."""
     return _NO_LETTERS.sub(" ", text.lower())
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def compressors(model: LanguageModel) -> dict[str, zstandard.ZstdCompressor]:
     made = {}
     for lang, content in model.dictionaries.items():
@@ -63,7 +68,7 @@ def closest_language(text: str | None, coders: dict[str, zstandard.ZstdCompresso
     Texts that are null or have no letter are ``und`` with score 0.
     """
     data = letters_only(text or "").encode("utf-8", "replace")
-    if not coders or not data.strip():
+    if not coders or not has_letter(text or ""):
         return UNDETERMINED, 0.0, False
     blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
     sizes = sorted((sum(len(coder.compress(block)) for block in blocks), lang) for lang, coder in coders.items())

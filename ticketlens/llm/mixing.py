@@ -60,12 +60,15 @@ def sampling_plan(documents: DataFrame, targets: Mapping[str, Mapping[str, float
 
     ``targets`` maps ``source``, ``lang`` or ``topic`` to the wanted share of
     each category; a category left out gets none.  Null categories count as the
-    category ``""``.  Existing columns of those names are replaced.  Only one
-    row per combination of categories reaches the driver.
+    category ``""``.  A ``topic`` that the documents already have is used; without
+    one it is told from the form of the text.  Existing columns of the other
+    three names are replaced.  Only one row per combination of categories reaches the driver.
     """
-    cell = [F.coalesce(F.col(m), F.lit("")).alias(f"__{m}") for m in MARGINS]
+    if "topic" not in documents.columns:
+        documents = documents.withColumn("topic", topic(F.col("text")))
+    cell = [F.coalesce(F.col(m).cast("string"), F.lit("")).alias(f"__{m}") for m in MARGINS]
     words = F.size(F.split(F.coalesce("text", F.lit("")), " ")).cast("long")
-    described = documents.withColumns({"topic": topic(F.col("text")), "tokens": words}).select("*", *cell)
+    described = documents.withColumn("tokens", words).select("*", *cell)
     keys = [f"__{m}" for m in MARGINS]
     found = described.groupBy(*keys).agg(F.sum("tokens").alias("tokens")).orderBy(*keys).collect()
     tokens = np.array([r.tokens for r in found], float)

@@ -6,9 +6,9 @@ small deterministic parser expands to the boundaries of the candidate and
 validates it.  Positions are code points with exclusive ends.
 
 Kinds: ``email``, ``ip`` (IPv4), ``card`` (13 to 19 digits passing the Luhn
-check), ``phone`` (international, 9 to 15 digits), ``url`` (web addresses with
-user data in them: credentials or a query) and ``account`` (the value after an
-identifier cue).  A null or empty text has no spans.
+check), ``phone`` (international, 9 to 15 digits), ``url`` (the parts of web
+addresses that identify someone: credentials and telling query values) and
+``account`` (the value after an identifier cue).  A null or empty text has no spans.
 """
 
 from __future__ import annotations
@@ -27,7 +27,12 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "url", "account")
 
 #: Words that announce an account number, key or other identifier, in lower and upper case.
-CUES = ("token", "api_key", "apikey", "secret", "password", "passwd", "iban", "account", "ssn", "passport")
+CUES = ("token", "api_key", "apikey", "access_key", "private_key", "secret", "password", "passwd", "iban", "account", "ssn", "passport")
+#: The same in the middle of names such as ``myApiKey``.
+JOINED_CUES = ("apiKey", "ApiKey", "accessKey", "AccessKey", "privateKey", "PrivateKey")
+#: Words in the names of query values that identify someone.
+TELLING_NAMES = frozenset((*CUES, "key", "auth", "signature", "session", "sessionid", "sid", "user", "username", "userid", "uid",
+                           "login", "email", "mail", "phone", "name", "firstname", "lastname"))
 SCHEMES = ("http://", "https://", "ftp://")
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -37,7 +42,11 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _DIGITS = re.compile(r"[0-9]++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _URL = re.compile(r"[^\s<>\"'|]+")
-_BEFORE_VALUE = re.compile(r"(?:[ _-](?:key|id|no|number))?\s{0,3}[=:]\s{0,3}([\"']?)", re.IGNORECASE)
+_CREDENTIALS = re.compile(r"[^/?#@]++(?=@)")
+_QUERY_VALUE = re.compile(r"[?&;]([^=&;#?]++)=([^&;#]++)")
+_NAME_PARTS = re.compile(r"[^A-Za-z]+")
+_BEFORE_VALUE = re.compile(r"(?:[ _-]?(?:access|key|id|no|number|value)){0,3}[\"']?\s{0,3}[=:]\s{0,3}([\"']?)", re.IGNORECASE)
+_AFTER_BEARER = re.compile(r"\s{1,3}([\"']?)")
 _QUOTED = {quote: re.compile(f"([^{quote}\\n]++){quote}") for quote in "\"'"}
 #: Parts joined by full stops, as in web tokens, or groups of digits with blanks between them.
 _TOKEN = re.compile(r"[A-Za-z0-9_/+-]++=*+(?:\.[A-Za-z0-9_/+-]++=*+)*+")
@@ -55,6 +64,10 @@ def _anchors() -> ahocorasick.Automaton:
     for cue in CUES:
         for form in {cue, cue.upper(), cue.capitalize()}:
             automaton.add_word(form, ("cue", len(form)))
+    for cue in JOINED_CUES:
+        automaton.add_word(cue, ("cue", len(cue)))
+    for form in ("bearer", "Bearer", "BEARER"):
+        automaton.add_word(form, ("bearer", len(form)))
     automaton.make_automaton()
     return automaton
 
@@ -79,9 +92,19 @@ def _iban_end(text: str, start: int) -> int:
     return start
 
 
-def _value_span(text: str, cue_end: int) -> tuple[int, int] | None:
+def _telling_parts(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Credentials and telling query values of a web address whose part after the scheme is ``text[start:end]``."""
+    if credentials := _CREDENTIALS.match(text, start, end):
+        yield credentials.span()
+    for value in _QUERY_VALUE.finditer(text, start, end):
+        parts = _NAME_PARTS.split(value[1].lower())
+        if "@" in value[2] or "%40" in value[2] or not TELLING_NAMES.isdisjoint(parts):
+            yield value.span(2)
+
+
+def _value_span(text: str, cue_end: int, between: re.Pattern[str] = _BEFORE_VALUE) -> tuple[int, int] | None:
     """The whole value announced by a cue that ends at ``cue_end``: up to its closing quote, or as far as its characters go."""
-    if not (before := _BEFORE_VALUE.match(text, cue_end)):
+    if not (before := between.match(text, cue_end)):
         return None
     start = before.end()
     if before[1] and (quoted := _QUOTED[before[1]].match(text, start)):
@@ -127,9 +150,8 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             start = last + 1 - length
             if start >= url_from and (match := _URL.match(text, last + 1)):
                 url_from = match.end()
-                if "@" in match[0] or "?" in match[0]:
-                    found["url"].append((start, match.end()))
-        elif last >= account_from and (span := _value_span(text, last + 1)):
+                found["url"] += _telling_parts(text, *match.span())
+        elif last >= account_from and (span := _value_span(text, last + 1, _AFTER_BEARER if anchor == "bearer" else _BEFORE_VALUE)):
             found["account"].append(span)
             account_from = span[1]
     return [(kind, start, end) for kind in KINDS for start, end in found[kind]]

@@ -137,14 +137,18 @@ def probabilities(texts: list[str], model: QualityModel) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(mean, -50, 50)))
 
 
-def score(documents: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
-    """Add ``score`` (0 to 1) to every row; null and empty texts are scored as a blank."""
-    schema = StructType([*documents.schema.fields, StructField("score", DoubleType())])
+def score(documents: DataFrame, model: QualityModel, text: str = "text", into: str = "score") -> DataFrame:
+    """Add the column ``into`` (0 to 1) to every row; null and empty texts are scored as a blank.
+
+    A column of that name that the rows already have is replaced.
+    """
+    documents = documents.drop(into)
+    schema = StructType([*documents.schema.fields, StructField(into, DoubleType())])
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts = pd.DataFrame({"text": frame[text]})
             found = [probabilities(part["text"].tolist(), model) for part in slices([texts])]
-            yield frame.assign(score=np.concatenate(found) if found else np.empty(0))
+            yield frame.assign(**{into: np.concatenate(found) if found else np.empty(0)})
 
     return documents.mapInPandas(run, schema)

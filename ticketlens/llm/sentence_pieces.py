@@ -5,12 +5,17 @@ every position its output links list the pieces that end there, and the best
 score of the position is relaxed with each (Viterbi).  Characters without a
 piece fall back to byte pieces, so every text decodes to exactly itself.
 
+Models made by byte-pair encoding number their merges instead of scoring pieces.
+For them a piece only counts after a piece that no merge would join it to, which
+leaves one candidate at each position: the one that the merges themselves give.
+
 Pieces hold a blank only at their start, so words are encoded independently and
 each different word once; the automaton steps through many words in parallel.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -32,6 +37,73 @@ _BYTE_SCORE = -1e6
 _WORD = re.compile(rb"\n| *[^ \n]+| +")
 
 
+class Neighbours(dict):
+    """Which pieces merging leaves next to each other, by ``left id * number of pieces + right id``.
+
+    While a piece is built up, its last part grows through a few stages, and so
+    does the first part of the piece after it.  The two pieces stay apart unless
+    a merge across their border comes up while both of its parts exist.
+    """
+
+    def __init__(self, content: list[bytes], ranks: dict[bytes, float]):
+        super().__init__()
+        self.content, self.ranks = content, ranks
+        self.blanks = sorted((len(piece) for piece in ranks if not piece.strip(b" ")), reverse=True)
+        #: Stages of the last and of the first part of each piece: content, and the ranks between which it exists.
+        self.last: dict[bytes, list[tuple[bytes, float, float]]] = {}
+        self.first: dict[bytes, list[tuple[bytes, float, float]]] = {}
+        for piece in sorted(ranks, key=lambda piece: (ranks[piece], len(piece))):
+            if not piece.strip(b" "):
+                # Merges of blanks come after all others.
+                self.last[piece] = self.first[piece] = [(b" ", 0.0, ranks[piece])]
+            elif len(piece.decode()) == 1:
+                self.last[piece] = self.first[piece] = [(piece, 0.0, math.inf)]
+        for piece in sorted(ranks, key=ranks.__getitem__):
+            if piece not in self.last:
+                self._add(piece, ranks[piece])
+
+    def _add(self, piece: bytes, rank: float) -> None:
+        """Find the two parts that merging joins to ``piece`` in the end; a piece without any never comes about."""
+        for cut in range(1, len(piece)):
+            left, right = piece[:cut], piece[cut:]
+            if left in self.last and right in self.first and self._apart(left, right, rank):
+                self.last[piece] = [*_until(self.last[right], rank), (piece, rank, math.inf)]
+                self.first[piece] = [*_until(self.first[left], rank), (piece, rank, math.inf)]
+                return
+
+    def _apart(self, left: bytes, right: bytes, before: float = math.inf) -> bool:
+        for a, a_from, a_until in self.last[left]:
+            for b, b_from, b_until in self.first[right]:
+                rank = self.ranks.get(a + b)
+                if rank is not None:
+                    moment = max(rank, a_from, b_from)
+                    # Of equal merges the one further left comes first.
+                    if moment < a_until and moment <= b_until and moment < before:
+                        return False
+        return True
+
+    def __missing__(self, pair: int) -> bool:
+        left, right = (self.content[i] for i in divmod(pair, len(self.content)))
+        if right not in self.first:
+            found = False
+        elif left not in self.last:
+            found = True
+        elif not (left + right).strip(b" "):
+            # Runs of blanks are taken from the left, as long as possible.
+            length = len(left) + len(right)
+            longest = next(n for n in self.blanks if n <= length)
+            found = len(left) == longest
+        else:
+            found = self._apart(left, right)
+        self[pair] = found
+        return found
+
+
+def _until(stages: list[tuple[bytes, float, float]], rank: float) -> list[tuple[bytes, float, float]]:
+    *earlier, (piece, start, _) = stages
+    return [*earlier, (piece, start, rank)]
+
+
 @dataclass(frozen=True)
 class Pieces:
     """Vocabulary and automaton: state by state and byte, the piece that ends there, and the next shorter one."""
@@ -43,6 +115,8 @@ class Pieces:
     shorter: np.ndarray
     lengths: np.ndarray
     scores: np.ndarray
+    #: For models made by byte-pair encoding only.
+    neighbours: Neighbours | None
 
 
 def model_bytes(path: str | None = None) -> bytes:
@@ -96,7 +170,10 @@ def load(model: bytes) -> Pieces:
     lengths = np.array([len(c) for c in content], np.int32)
     # Runs of blanks carry a mark instead of a score; they rank just below all scored pieces.
     scores = np.maximum([source.get_score(i) for i in range(len(content))], -float(len(content)))
-    return Pieces(content, byte_ids, step, ending, shorter, lengths, scores)
+    # Merges are numbered; logarithms of probabilities are never all whole numbers.
+    merged = all(source.get_score(i).is_integer() for i in words.values())
+    neighbours = Neighbours(content, {word: -source.get_score(i) for word, i in words.items()}) if merged else None
+    return Pieces(content, byte_ids, step, ending, shorter, lengths, scores, neighbours)
 
 
 def encode_words(words: list[bytes], pieces: Pieces) -> list[bytes]:
@@ -129,11 +206,19 @@ def _lockstep(words: list[bytes], width: int, pieces: Pieces) -> Iterator[bytes]
         hit = hit[rows]
         while len(rows):
             ending = pieces.ending[hit]
-            score = best[t + 1 - pieces.lengths[ending], rows] + pieces.scores[ending]
+            start = t + 1 - pieces.lengths[ending]
+            score = best[start, rows] + pieces.scores[ending]
             better = score > top[rows]
+            if pieces.neighbours is not None:
+                follows = np.flatnonzero(start > 0)
+                pairs = last[start[follows], rows[follows]].astype(np.int64) * len(pieces.content) + ending[follows]
+                better = np.ones(len(rows), bool)
+                better[follows] = list(map(pieces.neighbours.__getitem__, pairs.tolist()))
             top[rows[better]], piece[rows[better]] = score[better], ending[better]
             hit = pieces.shorter[hit]
-            rows, hit = rows[hit >= 0], hit[hit >= 0]
+            # No other piece can follow once merging has given one.
+            more = hit >= 0 if pieces.neighbours is None else (hit >= 0) & ~better
+            rows, hit = rows[more], hit[more]
         best[t + 1, :live], last[t + 1, :live] = top, piece
     trail, place, rows = [], lengths.copy(), np.arange(len(words))
     while (place > 0).any():
