@@ -16,7 +16,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = quality.train_with_labels(docs, labels.where(~held_out))
-    return quality.score(docs, model).where(F.col("score") >= quality.KEEP_SCORE).select(docs.columns)
+    scored = quality.score(docs, model, into="__quality")
+    return scored.where(F.col("__quality") >= quality.KEEP_SCORE).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +32,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics reach their target shares."""
-    return mixing.sampling_plan(docs).where("chosen").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("__row"), *[c for c in ("doc_id", "text", *mixing.MARGINS) if c in docs.columns])
+    return mixing.sampling_plan(rows).where("chosen").select("__row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
