@@ -62,19 +62,24 @@ def test_arima_fit_recovers_seasonal_ma():
     assert abs(th - theta) < 0.1 and abs(sth - stheta) < 0.1 and abs(phi) < 0.15 and abs(sphi) < 0.15
 
 
-class _Lag7Model:
-    """Stand-in model that predicts lag_7, to check the recursion."""
-
-    def transform(self, df):
-        return df.withColumn("prediction", F.col("lag_7"))
-
-
 def test_recursive_forecast_feeds_back(spark):
     s = spark.createDataFrame([(dt.date(2021, 1, i + 1), i + 1) for i in range(7)], "date date, incident_volume long")
-    got = [r.forecast for r in boosted.recursive_forecast(_Lag7Model(), s, horizon=9).orderBy("step").collect()]
+    got = [r.forecast for r in boosted.recursive_steps(lambda lags: lags[1], s, horizon=9).orderBy("step").collect()]
     assert got == [1, 2, 3, 4, 5, 6, 7, 1, 2]
 
 
+def test_recursive_forecast_equals_single_steps_of_the_model(spark):
+    s = _synthetic(spark, days=90)
+    model = boosted.fit(s, ["key"], ratio=None, max_iter=6)
+    found = {(r.key, r.step): r.forecast for r in boosted.recursive_forecast(model, s, ["key"], horizon=10).collect()}
+    past = {key: [float(r.incident_volume) for r in s.filter(F.col("key") == key).orderBy("date").collect()] for key in "ab"}
+    for step in range(1, 11):
+        lags = spark.createDataFrame([(key, v[-1], v[-7]) for key, v in past.items()], "key string, lag_1 double, lag_7 double")
+        for r in model.transform(lags).collect():
+            assert found[r.key, step] == pytest.approx(r.prediction)
+            past[r.key].append(r.prediction)
+
+
 def test_future_calendar_rejects_empty_horizon(spark):
     s = _synthetic(spark, keys=("a",), days=10)
     with pytest.raises(ValueError):

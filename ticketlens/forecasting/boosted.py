@@ -5,24 +5,22 @@ trained on ``lag_1`` and ``lag_7`` of the train days of all series, so a
 thousand series cost one distributed fit, not a thousand.  Backtests score
 test days one step ahead with true lags.  Recursive forecasts feed each
 prediction back as the next day's ``lag_1`` (``lag_7`` is actual for seven
-steps, then predicted); steps are sequential, so the parallelism comes from
-the series, and the lineage is cut with a reliable checkpoint every few
-steps.
+steps, then predicted).  The fitted trees become one SQL expression that is
+folded over the horizon, so one job forecasts all days of all series.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.forecasting.common import drop_series_key, with_series_key
 from ticketlens.operators.volume import join_keys, split_cut
-from ticketlens.session import checkpoint_dir
 
 FEATURES = ["lag_1", "lag_7"]
 
@@ -76,47 +74,53 @@ def boosted_lag_backtest(series: DataFrame, keys: Sequence[str] = (), ratio: flo
     )
 
 
-def recursive_forecast(model: PipelineModel, series: DataFrame, keys: Sequence[str] = (), horizon: int = 180,
-                       checkpoint_every: int = 7) -> DataFrame:
-    """Forecast ``horizon`` days per series by feeding predictions back as lags.
+def ensemble_sql(model: GBTRegressionModel, features: Sequence[str]) -> str:
+    """A fitted ensemble as one SQL expression over the SQL expressions of its features."""
 
-    State is one row per series with the last seven volumes as scalar columns
-    ``__v1`` (yesterday) .. ``__v7`` (a week ago), actual at first and then
-    predicted; each step is one ``model.transform`` over all series and
-    shifts the columns by one.  Every column of a step refers to the previous
-    step at most once or twice, and a checkpoint every few steps keeps plans
-    small.
+    def node(lines: Iterator[str]) -> str:
+        line = next(lines).strip()
+        if line.startswith("Predict:"):
+            return f"{float(line.split()[1])!r}D"
+        _, _, feature, _, threshold = line.rstrip(")").split()
+        below = node(lines)
+        next(lines)  # The "Else" of the same condition.
+        return f"IF({features[int(feature)]} <= {float(threshold)!r}D, {below}, {node(lines)})"
+
+    trees = (node(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees)
+    return " + ".join(f"{float(weight)!r}D * {tree}" for weight, tree in zip(model.treeWeights, trees))
+
+
+def recursive_steps(step: Callable[[Sequence[str]], str], series: DataFrame, keys: Sequence[str] = (),
+                    horizon: int = 180) -> DataFrame:
+    """Fold ``step`` over the horizon: (keys, step, date, forecast), all days of a series in one pass.
+
+    ``step`` gives the SQL expression of the next volume, given those of
+    ``FEATURES``.  The state of a series is the array of its volumes, latest
+    first: seven actual ones, before which each step puts its prediction.
     """
     if horizon < 1:
         raise ValueError("horizon must be at least 1")
     frame, k = with_series_key(series, keys)
-    spark = series.sparkSession
-    checkpoint_dir(spark)
-    ends = frame.groupBy(*k).agg(F.max("date").alias("__last"), F.min("date").alias("__first"))
+    ends = frame.groupBy(*k).agg(F.max("date").alias("__last"))
     # Only the last seven days of each series are gathered: a bounded amount per series.
     tail = join_keys(frame, ends, k).filter(F.col("date") > F.date_sub("__last", 7))
-    firsts = tail.groupBy(*k).agg(F.min_by("incident_volume", "date").cast("double").alias("__oldest"))
     lags = tail.groupBy(*k).agg(
         F.first("__last").alias("__last"),
-        *[F.max(F.when(F.col("date") == F.date_sub("__last", i - 1), F.col("incident_volume"))).cast("double")
-          .alias(f"__v{i}") for i in range(1, 8)],
+        F.min_by("incident_volume", "date").cast("double").alias("__oldest"),
+        *[F.max(F.when(F.col("date") == F.date_sub("__last", i), F.col("incident_volume"))).cast("double")
+          .alias(f"__v{i}") for i in range(7)],
     )
-    state = join_keys(lags, firsts, k)
     # Days before a short series started repeat its oldest known volume.
-    state = state.select(*k, "__last", *[F.coalesce(f"__v{i}", "__oldest").alias(f"__v{i}") for i in range(1, 8)],
-                         F.array().cast("array<double>").alias("__out"))
-    for step in range(1, horizon + 1):
-        feats = state.withColumns({"lag_1": F.col("__v1"), "lag_7": F.col("__v7")})
-        pred = model.transform(feats)
-        state = pred.select(
-            *k, "__last",
-            F.col("prediction").alias("__v1"),
-            *[F.col(f"__v{i - 1}").alias(f"__v{i}") for i in range(2, 8)],
-            F.concat("__out", F.array("prediction")).alias("__out"),
-        )
-        if step % checkpoint_every == 0:
-            state = state.checkpoint(eager=True)
-    out = state.select(*k, "__last", F.posexplode("__out").alias("__i", "forecast"))
+    state = lags.select(*k, "__last", F.array(*[F.coalesce(f"__v{i}", "__oldest") for i in range(7)]).alias("__past"))
+    following = step(["past[0]", "past[6]"])
+    folded = F.expr(f"aggregate(sequence(1, {int(horizon)}), __past, (past, i) -> concat(array({following}), past))")
+    days = F.reverse(F.slice(folded, 1, horizon))
+    out = state.select(*k, "__last", F.posexplode(days).alias("__i", "forecast"))
     out = out.select(*k, (F.col("__i") + 1).cast("int").alias("step"),
                      F.date_add("__last", (F.col("__i") + 1).cast("int")).alias("date"), "forecast")
     return drop_series_key(out)
+
+
+def recursive_forecast(model: PipelineModel, series: DataFrame, keys: Sequence[str] = (), horizon: int = 180) -> DataFrame:
+    """Forecast ``horizon`` days per series by feeding predictions back as lags."""
+    return recursive_steps(lambda lags: ensemble_sql(model.stages[-1], lags), series, keys, horizon)
