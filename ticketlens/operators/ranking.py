@@ -13,7 +13,7 @@ executor is lost.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,6 +91,42 @@ def row_number_within(
     return joined.withColumn(name, F.col("__global") - F.col("__first")).drop("__global", "__first")
 
 
+def mark_first(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    coarse: Column,
+    order_by: Sequence[Column],
+    wanted: Callable[[Column], Column],
+    name: str = "first",
+) -> DataFrame:
+    """Add ``name``: whether a row is among the first ``wanted(n)`` of the ``n`` rows of its group in ``order_by`` order.
+
+    ``coarse`` is a non-null value with a bounded number of levels that never
+    falls along ``order_by``, such as a hash prefix or an hour.  Counts per level
+    show in which level each group is cut.  All rows of other levels are marked
+    where they are, without a shuffle; only those of the cut level are ranked.
+    Rows with equal sort keys are told apart in an arbitrary order.
+    """
+    groups = list(group_cols)
+    keyed = df.withColumn("__coarse", coarse)
+    counts = keyed.groupBy(*groups, "__coarse").agg(F.count(F.lit(1)).alias("__c"))
+    # One row per group and level: small, however many rows there are.
+    whole = Window.partitionBy(*groups)
+    earlier = whole.orderBy("__coarse").rowsBetween(Window.unboundedPreceding, -1)
+    placed = counts.withColumns({
+        "__before": F.coalesce(F.sum("__c").over(earlier), F.lit(0)),
+        "__wanted": wanted(F.sum("__c").over(whole)).cast("long"),
+    }).filter(F.col("__before") <= F.col("__wanted"))
+    cuts = placed.groupBy(*groups).agg(
+        F.max("__coarse").alias("__cut"), F.max("__wanted").alias("__wanted"), F.max("__before").alias("__before"))
+    # One row per group (classes, or a single one).
+    marked = join_keys(keyed, F.broadcast(cuts), groups)
+    decided = marked.filter(F.col("__coarse") != F.col("__cut")).withColumn(name, F.col("__coarse") < F.col("__cut"))
+    ranked = row_number_within(marked.filter(F.col("__coarse") == F.col("__cut")), groups, order_by, "__rank")
+    ranked = ranked.withColumn(name, F.col("__rank") < F.col("__wanted") - F.col("__before")).drop("__rank")
+    return decided.unionByName(ranked).drop("__coarse", "__cut", "__wanted", "__before")
+
+
 def exact_quantiles(
     df: DataFrame,
     value_col: str,
