@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows_of_spark
-from ticketlens.operators.changes import base_state, merge_changes, visible_rows
+from ticketlens.operators.changes import as_of, base_state, merge_changes, visible_rows
 from ticketlens.plans import changes
 from ticketlens.sources.tables import read_ticket_changes, read_tickets
 
@@ -32,3 +32,17 @@ def test_merge_idempotent_and_order_free(spark, small_dir):
     a = Counter(rows_of_spark(visible_rows(once)))
     assert a == Counter(rows_of_spark(visible_rows(twice)))
     assert a == Counter(rows_of_spark(visible_rows(reordered)))
+
+
+def test_history_matches_sql(spark, small_dir, odd_dir):
+    for tables in (small_dir, odd_dir):
+        assert_same(changes.ticket_history(spark, tables), tables, changes.TICKET_HISTORY_SQL)
+
+
+def test_history_restores_the_table_of_any_moment(spark, small_dir):
+    tickets, feed = read_tickets(spark, small_dir), read_ticket_changes(spark, small_dir)
+    history = changes.ticket_history(spark, small_dir)
+    for moment in ("2000-01-01", "2022-06-01 12:00:00", "2100-01-01"):
+        before = feed.where(F.col("changed_at") <= F.lit(moment).cast("timestamp"))
+        expected = visible_rows(merge_changes(base_state(tickets), before))
+        assert Counter(rows_of_spark(as_of(history, moment).drop("valid_to"))) == Counter(rows_of_spark(expected))

@@ -59,6 +59,7 @@ CASES = {
     "daily_backlog": (planning.daily_backlog, planning.DAILY_BACKLOG_SQL),
     "configuration_item_risk": (planning.configuration_item_risk, planning.CONFIGURATION_ITEM_RISK_SQL),
     "volume_level_shift": (planning.volume_level_shift, planning.VOLUME_LEVEL_SHIFT_SQL),
+    "volume_spikes": (planning.volume_spikes, planning.VOLUME_SPIKES_SQL),
     "strict_time_check": (ingest.strict_time_check, ingest.STRICT_TIME_CHECK_SQL),
     "naive_backtest": (forecasts.naive_backtest, forecasts.NAIVE_BACKTEST_SQL),
     "category_naive_backtest": (forecasts.category_naive_backtest, forecasts.CATEGORY_NAIVE_BACKTEST_SQL),

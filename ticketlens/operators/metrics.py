@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,12 @@ def _f1(p, r):
     return F.when((p + r) > 0, 2 * p * r / (p + r)).otherwise(F.lit(0.0))
 
 
+def precision_recall_f1(hits: str, predicted: str, actual: str) -> list[Column]:
+    """``precision, recall, f1`` from columns of counts; an empty denominator gives 0."""
+    precision, recall = _safe(F.col(hits), F.col(predicted)), _safe(F.col(hits), F.col(actual))
+    return [precision.alias("precision"), recall.alias("recall"), _f1(precision, recall).alias("f1")]
+
+
 def binary_metrics(scored: DataFrame, by: Sequence[str] = (), label: str = "label",
                    prediction: str = "prediction") -> DataFrame:
     """Accuracy and class-1 precision, recall and F1; an empty denominator gives 0."""
@@ -27,14 +33,11 @@ def binary_metrics(scored: DataFrame, by: Sequence[str] = (), label: str = "labe
         F.count_if(p == 1).alias("pp"),
         F.count_if(y == 1).alias("ap"),
     )
-    precision, recall = _safe(F.col("tp"), F.col("pp")), _safe(F.col("tp"), F.col("ap"))
     return agg.select(
         *by,
         F.col("n").cast("long").alias("n"),
         _safe(F.col("correct"), F.col("n")).alias("accuracy"),
-        precision.alias("precision"),
-        recall.alias("recall"),
-        _f1(precision, recall).alias("f1"),
+        *precision_recall_f1("tp", "pp", "ap"),
     )
 
 

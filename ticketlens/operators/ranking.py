@@ -208,3 +208,20 @@ def exact_quantile_value(df: DataFrame, col: str, q: float, partitions: int | No
 
     lo_v, hi_v = value_at(lo), value_at(hi)
     return lo_v + (hi_v - lo_v) * (pos - lo)
+
+
+def running_totals(df: DataFrame, key: str, order: str, columns: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Replace each of ``columns`` by its sum over the rows of the same ``key`` up to this one in the order of ``order``.
+
+    ``(key, order)`` must be unique.  Each task adds up one range of rows; what
+    lies before the range comes from the totals of earlier ranges.
+    """
+    checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(_partitions(df, partitions), key, order).withColumn("__pid", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy(key, "__pid").agg(*[F.sum(c).alias(c) for c in columns])
+    ranges_before = Window.partitionBy(key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per key and range: small enough to broadcast.
+    before = totals.select(key, "__pid", *[F.coalesce(F.sum(c).over(ranges_before), F.lit(0)).alias(f"__before_{c}") for c in columns])
+    inside = Window.partitionBy("__pid", key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.join(F.broadcast(before), [key, "__pid"]).withColumns(
+        {c: F.sum(c).over(inside) + F.col(f"__before_{c}") for c in columns}).select(*df.columns)

@@ -271,3 +271,31 @@ def level_shift(series: DataFrame, keys: Sequence[str], value: str = "incident_v
         F.coalesce(F.col("n1") * n2 / F.col("n") * (before - after) * (before - after), F.lit(0.0)).alias("explained"))
     best = tried.withColumn("most", F.max("explained").over(whole)).filter("explained >= most - 1e-6")
     return best.groupBy(*keys).agg(F.min(F.struct("break_date", "mean_before", "mean_after")).alias("b")).select(*keys, "b.*")
+
+
+def volume_spikes(df: DataFrame, keys: Sequence[str], name: str = "ci_name", weeks: int = 8) -> DataFrame:
+    """Days of each series with far more tickets than on the same weekday before, and the ``name`` that grew most.
+
+    A day is judged if the series has tickets on that weekday in each of the
+    ``weeks`` before.  It is a spike above the upper box-plot fence of those
+    volumes.  Tickets are counted once per series, day and name; all else works
+    on these counts.
+    """
+    keys = list(keys)
+    named = _opened(df, "open_time").groupBy(*keys, name, F.to_date("open_time").alias("date")).agg(F.count(F.lit(1)).alias("n"))
+    daily = named.groupBy(*keys, "date").agg(F.sum("n").alias("incident_volume"))
+    week = F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("week")
+    quartiles = F.percentile("incident_volume", F.array(F.lit(0.25), F.lit(0.75)))
+    usual = daily.select(*keys, "date", "incident_volume", week).groupBy(*keys, F.date_add("date", F.col("week") * 7).alias("date")).agg(
+        F.count(F.lit(1)).alias("weeks"), quartiles.alias("q")).where(F.col("weeks") == weeks)
+    limits = usual.select(*keys, "date", (F.col("q")[1] + 1.5 * (F.col("q")[1] - F.col("q")[0])).alias("upper_limit"))
+    spikes = join_keys(daily, limits, [*keys, "date"]).where("incident_volume > upper_limit")
+
+    days = spikes.select(*keys, F.col("date").alias("spike"), F.explode(F.sequence(F.lit(0), F.lit(weeks))).alias("week"))
+    days = days.withColumn("date", F.date_sub("spike", F.col("week") * 7))
+    counts = join_keys(named.where(F.col(name).isNotNull()), days, [*keys, "date"]).groupBy(*keys, F.col("spike").alias("date"), name).agg(
+        F.sum(F.when(F.col("week") == 0, F.col("n"))).alias("ci_volume"),
+        (F.sum(F.when(F.col("week") > 0, F.col("n")).otherwise(0)) / weeks).alias("ci_usual_volume"))
+    grown = counts.where("ci_volume is not null").groupBy(*keys, "date").agg(F.min_by(
+        F.struct(name, "ci_volume", "ci_usual_volume"), F.struct(F.col("ci_usual_volume") - F.col("ci_volume"), F.col(name))).alias("most"))
+    return join_keys(spikes, grown, [*keys, "date"], "left").select(*keys, "date", "incident_volume", "upper_limit", "most.*")

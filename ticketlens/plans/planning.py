@@ -1,4 +1,4 @@
-"""Reports for workforce and on-call planning: backlog, risky systems, changes in the level of volume."""
+"""Reports for workforce and on-call planning: backlog, risky systems, changes in the level of volume, spikes."""
 
 from __future__ import annotations
 
@@ -51,12 +51,16 @@ SELECT ci_name, count(*) AS n_tickets, count(*) / (SELECT count(*) FROM clean) A
 FROM clean GROUP BY ci_name"""
 
 
+def _overall_and_by_category(clean: DataFrame) -> DataFrame:
+    """Each ticket twice: in the overall series, whose ``ci_cat`` is null, and in that of its category."""
+    return clean.select("open_time", "ci_name", F.explode(F.array(
+        F.struct(F.lit(True).alias("overall"), F.lit(None).cast("string").alias("ci_cat")),
+        F.struct(F.lit(False).alias("overall"), F.col("ci_cat")))).alias("s")).select("open_time", "ci_name", "s.*")
+
+
 def volume_level_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The day that best splits daily volume into two levels, overall (``ci_cat`` null) and per asset category."""
-    clean = cleaned(spark, tables_dir).select("open_time", F.explode(F.array(
-        F.struct(F.lit(True).alias("overall"), F.lit(None).cast("string").alias("ci_cat")),
-        F.struct(F.lit(False).alias("overall"), F.col("ci_cat")))).alias("s")).select("open_time", "s.*")
-    series = volume.daily_series(clean, keys=["overall", "ci_cat"])
+    series = volume.daily_series(_overall_and_by_category(cleaned(spark, tables_dir)), keys=["overall", "ci_cat"])
     return volume.level_shift(series, ["overall", "ci_cat"]).drop("overall")
 
 
@@ -74,3 +78,29 @@ VOLUME_LEVEL_SHIFT_SQL = f"""WITH series AS (
 SELECT ci_cat, CASE WHEN days > 1 THEN min(date) END AS break_date, arg_min(mean_before, date) AS mean_before,
        arg_min(mean_after, date) AS mean_after
 FROM tried WHERE days = 1 OR (day > 1 AND error <= least + 1e-6) GROUP BY ci_cat, days"""
+
+
+def volume_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days with unusually many tickets, overall (``ci_cat`` null) and per category, and the configuration item behind each."""
+    return volume.volume_spikes(_overall_and_by_category(cleaned(spark, tables_dir)), ["overall", "ci_cat"]).drop("overall")
+
+
+VOLUME_SPIKES_SQL = f"""WITH {CLEAN_TICKETS_CTE}, t AS (
+  SELECT true AS overall, NULL AS ci_cat, ci_name, CAST(open_time AS DATE) AS date FROM clean WHERE open_time IS NOT NULL
+  UNION ALL SELECT false, ci_cat, ci_name, CAST(open_time AS DATE) FROM clean WHERE open_time IS NOT NULL
+), days AS (SELECT overall, ci_cat, date, count(*) AS v FROM t GROUP BY ALL
+), spikes AS (
+  SELECT d.overall, d.ci_cat, d.date, d.v, 2.5 * quantile_cont(b.v, 0.75) - 1.5 * quantile_cont(b.v, 0.25) AS upper_limit
+  FROM days d JOIN days b ON b.overall = d.overall AND b.ci_cat IS NOT DISTINCT FROM d.ci_cat
+    AND d.date - b.date BETWEEN 7 AND 56 AND (d.date - b.date) % 7 = 0
+  GROUP BY ALL HAVING count(*) = 8 AND d.v > upper_limit
+), items AS (
+  SELECT s.overall, s.ci_cat, s.date, t.ci_name, count(*) FILTER (t.date = s.date) AS n, count(*) FILTER (t.date < s.date) / 8 AS usual
+  FROM spikes s JOIN t ON t.overall = s.overall AND t.ci_cat IS NOT DISTINCT FROM s.ci_cat
+    AND s.date - t.date BETWEEN 0 AND 56 AND (s.date - t.date) % 7 = 0
+  WHERE t.ci_name IS NOT NULL GROUP BY ALL HAVING n > 0
+), grown AS (
+  SELECT * FROM items QUALIFY row_number() OVER (PARTITION BY overall, ci_cat, date ORDER BY n - usual DESC, ci_name) = 1
+)
+SELECT s.ci_cat, s.date, s.v AS incident_volume, s.upper_limit, i.ci_name, i.n AS ci_volume, i.usual AS ci_usual_volume
+FROM spikes s LEFT JOIN grown i ON i.overall = s.overall AND i.ci_cat IS NOT DISTINCT FROM s.ci_cat AND i.date = s.date"""
