@@ -258,6 +258,27 @@ def test_every_licence_of_a_line_is_reported():
     assert sorted(f for _, _, f, _ in both) == ["apache", "mit"]
 
 
+@pytest.fixture(scope="module")
+def licence_model():
+    rng = random.Random(8)
+    return licences.fit([prose(rng, 50) for _ in range(100)])
+
+
+def test_every_template_names_its_family(licence_model):
+    found = {t: [f for _, _, f, _ in licences.scan_text(t, licence_model)] for templates in licences.TEMPLATES.values() for t in templates}
+    assert found == {t: [family] for family, templates in licences.TEMPLATES.items() for t in templates}
+
+
+def test_notices_in_short_lines_are_whole_statements(licence_model):
+    rng = random.Random(9)
+    for family, notice in [("bsd", licences.NOTICES["bsd"][0]), ("lgpl", licences.NOTICES["lgpl"][1]), ("isc", licences.NOTICES["isc"][0])]:
+        words = notice.split()
+        lines = "\n".join("# " + " ".join(words[i : i + 4]) for i in range(0, len(words), 4))
+        text = f"{prose(rng, 12)}\n{lines}\n{prose(rng, 12)}\n\n{prose(rng, 12)}"
+        ((start, end, found, _),) = licences.scan_text(text, licence_model)
+        assert found == family and " ".join(text[start:end].replace("#", " ").split()) == notice.rstrip(".")
+
+
 def test_archives_store_equal_pages_once(spark, tmp_path):
     bodies = ["same", "same", None, "", "a\r\n\r\nb", "é", "same"]
     pages = spark.createDataFrame([(i, f"http://x/{i}" if i else None, b) for i, b in enumerate(bodies)], "page_id long, url string, html string")

@@ -4,7 +4,8 @@ A sparse logistic regression over word pairs and words is trained on the
 templates of each family and on paragraphs without a licence.  Its probability
 for "no known licence" is calibrated, so unfamiliar text stays unknown.  A
 family is reported only if a template of that family also resembles the
-paragraph.
+statement.  Where a statement names several licences, the classifier reads it
+again without the words of the one just found.
 """
 
 from __future__ import annotations
@@ -20,36 +21,64 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm.sampling import labelled_passages
 
-#: Usual notices of each family.
-TEMPLATES = {
+#: Notices and telling paragraphs of each family, as they stand in source files and licence texts.
+NOTICES = {
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-        "SPDX-License-Identifier: Apache-2.0"],
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
     "mit": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-        "Licensed under the MIT License. See the LICENSE file for details.",
-        "SPDX-License-Identifier: MIT"],
+        "Licensed under the MIT License. See the LICENSE file for details."],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-        "SPDX-License-Identifier: BSD-3-Clause"],
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Licensed under the ISC License."],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-        "SPDX-License-Identifier: GPL-3.0-or-later"],
-    "mpl": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "SPDX-License-Identifier: MPL-2.0"],
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"],
+    "lgpl": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"],
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"],
+    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "epl": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"],
+    "cddl": ["The contents of this file are subject to the terms of the Common Development and Distribution License"],
+    "unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary"],
+    "cc0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "Released under CC0 1.0 Universal."],
     "creative-commons": [
         "Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.", "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "zlib": [
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"],
+    "boost": ["Distributed under the Boost Software License, Version 1.0."],
+    "artistic": ["This package is free software; you can redistribute it under the terms of the Artistic License 2.0."],
     "proprietary": [
         "All rights reserved.",
         "All rights reserved. No part of this publication may be reproduced without prior written permission.",
         "This software is proprietary and confidential. Unauthorized copying of this file is strictly prohibited."],
 }
+#: Identifiers of each family in SPDX tags.
+SPDX = {
+    "apache": ["Apache-2.0"], "mit": ["MIT"], "bsd": ["BSD-2-Clause", "BSD-3-Clause"], "isc": ["ISC"],
+    "gpl": ["GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later"],
+    "lgpl": ["LGPL-2.1", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later"],
+    "agpl": ["AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later"], "mpl": ["MPL-2.0"], "epl": ["EPL-1.0", "EPL-2.0"],
+    "cddl": ["CDDL-1.0", "CDDL-1.1"], "unlicense": ["Unlicense"], "cc0": ["CC0-1.0"],
+    "creative-commons": ["CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0"], "zlib": ["Zlib"], "boost": ["BSL-1.0"], "artistic": ["Artistic-2.0"],
+}
+TEMPLATES = {family: [*notices, *(f"SPDX-License-Identifier: {tag}" for tag in SPDX.get(family, []))] for family, notices in NOTICES.items()}
 UNKNOWN = "unknown"
 FAMILIES = (UNKNOWN, *TEMPLATES)
 #: The training sample of paragraphs from the corpus, and the part of a paragraph's words a template must share.
@@ -59,21 +88,29 @@ LEAST_OVERLAP = 0.5
 LEAST_SHARED = 5
 #: Words read as one statement where a line is longer.
 STATEMENT_WORDS = 40
+#: Other words that may stand within a stretch that follows a template.
+WORDS_APART = 3
 _WORDS = re.compile(r"[a-z0-9.+-]*[a-z0-9]")
 _LINES = re.compile(r"[^\n]+")
+#: Adjacent lines without an empty one between them.
+_PARAGRAPHS = re.compile(r"[^\n]+(?:\n[^\n]+)+")
 
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Weights of each n-gram for each family, the families' biases, and the calibration of log-odds."""
+    """The row of each n-gram in the table of weights, the families' biases, and the calibration of log-odds."""
 
-    weights: dict[str, np.ndarray]
+    vocabulary: dict[str, int]
+    weights: np.ndarray
     bias: np.ndarray
     temperature: float
 
 
 def grams(paragraph: str) -> list[str]:
-    words = _WORDS.findall(paragraph.lower())
+    return grams_of(_WORDS.findall(paragraph.lower()))
+
+
+def grams_of(words: list[str]) -> list[str]:
     return [*words, *map(" ".join, zip(words, words[1:]))]
 
 
@@ -114,7 +151,7 @@ def fit(background: list[str], seed: int = 1, epochs: int = 60) -> LicenceModel:
     def loss(temperature: float) -> float:
         return -(np.log(_softmax(odds / temperature) + 1e-9) * target[held] * weight[held]).sum()
 
-    return LicenceModel({g: w[i] for g, i in vocabulary.items()}, b, min((0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0), key=loss))
+    return LicenceModel(vocabulary, w, b, min((0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0), key=loss))
 
 
 def train(documents: DataFrame, passages: int = PASSAGES) -> LicenceModel:
@@ -123,81 +160,31 @@ def train(documents: DataFrame, passages: int = PASSAGES) -> LicenceModel:
     return fit(sample.get(0, []))
 
 
-def _needed(own: set[str]) -> float:
-    """How many of a template's n-grams a statement must share."""
-    return max(LEAST_OVERLAP * len(own), min(LEAST_SHARED, len(own)))
-
-
-def _confirmed(family: str, words: set[str]) -> bool:
-    """Whether a template of the family shares enough word pairs and words with the statement."""
-    return any(len(words.intersection(own := set(grams(t)))) >= _needed(own) for t in TEMPLATES[family])
-
+_TEMPLATE_GRAMS = {family: [frozenset(grams(t)) for t in templates] for family, templates in TEMPLATES.items()}
 
-def classify(paragraph: str, model: LicenceModel) -> tuple[str, float]:
-    """The family of one paragraph, ``unknown`` unless a template confirms it, and the family's probability."""
-    found = grams(paragraph)
-    known = [model.weights[g] for g in set(found) if g in model.weights]
-    odds = model.bias + (np.sum(known, axis=0) / np.sqrt(len(known)) if known else 0)
-    chances = _softmax(odds / model.temperature)
-    best = int(chances.argmax())
-    if best == 0 or not _confirmed(FAMILIES[best], set(found)):
-        return UNKNOWN, float(chances[0])
-    return FAMILIES[best], float(chances[best])
 
+def _confirming(family: str, found: set[str]) -> list[frozenset[str]]:
+    """N-grams of the templates of the family that share enough words and word pairs with a statement, the likest first."""
+    shared = [(len(own & found), own) for own in _TEMPLATE_GRAMS[family]]
+    enough = [(n, own) for n, own in shared if n >= max(LEAST_OVERLAP * len(own), min(LEAST_SHARED, len(own)))]
+    return [own for _, own in sorted(enough, key=lambda pair: -pair[0])]
 
-def _own_grams() -> dict[str, list[tuple[set[str], set[str]]]]:
-    """For each template of a family, its n-grams and those of them that no other family uses."""
-    used = {family: {g for t in notices for g in grams(t)} for family, notices in TEMPLATES.items()}
-    return {family: [(own := set(grams(t)), own.difference(*[u for f, u in used.items() if f != family])) for t in notices]
-            for family, notices in TEMPLATES.items()}
 
+def classify(found: set[str], model: LicenceModel) -> list[tuple[str, float, frozenset[str]]]:
+    """Every family that the n-grams of a statement name: its probability and the n-grams of its likest template.
 
-_OWN = _own_grams()
-
-
-def classify_all(paragraph: str, model: LicenceModel) -> list[tuple[str, float]]:
-    """Every family that one paragraph names, with its probability, the surest first; none if it is unknown.
-
-    Families besides the surest must share enough of the words that only they use.
+    Empty if the classifier takes the statement for unknown or no template confirms it.
     """
-    best, chance = classify(paragraph, model)
-    if best == UNKNOWN:
-        return []
-    words = set(grams(paragraph))
-    others = [family for family, notices in _OWN.items() if family != best and any(
-        len(words & own) >= _needed(own) and len(words & only) >= LEAST_OVERLAP * len(only) > 0 for own, only in notices)]
-    if not others:
-        return [(best, chance)]
-    # Families named together share the probability; each is judged without the others.
-    known = [model.weights[g] for g in words if g in model.weights]
-    chances = _softmax((model.bias + np.sum(known, axis=0) / np.sqrt(len(known))) / model.temperature)
-    named = [FAMILIES.index(family) for family in (best, *others)]
-    rest = 1 - chances[named].sum()
-    return [(FAMILIES[i], float(chances[i] / max(chances[i] + rest, 1e-9))) for i in named]
-
-
-def _by_gram() -> tuple[dict[str, list[int]], list[float]]:
-    """The templates that hold each n-gram, and how many n-grams of each template a statement must share."""
-    holders: dict[str, list[int]] = {}
-    sizes = []
-    for notice in (t for notices in TEMPLATES.values() for t in notices):
-        own = set(grams(notice))
-        for gram in own:
-            holders.setdefault(gram, []).append(len(sizes))
-        sizes.append(_needed(own))
-    return holders, sizes
-
-
-_HOLDERS, _NEEDED = _by_gram()
-
-
-def _could_match(found: set[str]) -> bool:
-    """Whether some template can confirm a statement with these n-grams at all; spares the rest the classifier."""
-    shared: dict[int, int] = {}
-    for gram in found.intersection(_HOLDERS):
-        for template in _HOLDERS[gram]:
-            shared[template] = shared.get(template, 0) + 1
-    return any(count >= _NEEDED[template] for template, count in shared.items())
+    named: list[tuple[str, float, frozenset[str]]] = []
+    while known := sorted(model.vocabulary[g] for g in found if g in model.vocabulary):
+        chances = _softmax((model.bias + model.weights[known].sum(axis=0) / np.sqrt(len(known))) / model.temperature)
+        best = int(chances.argmax())
+        templates = _confirming(FAMILIES[best], found) if best else []
+        if not templates:
+            break
+        named.append((FAMILIES[best], float(chances[best]), templates[0]))
+        found = found.difference(*templates)
+    return named
 
 
 def _lowered(line: str) -> str:
@@ -206,34 +193,69 @@ def _lowered(line: str) -> str:
     return lower if len(lower) == len(line) else "".join(c.lower() if len(c.lower()) == 1 else c.lower()[0] for c in line)
 
 
+def _windows(words: list[str]) -> Iterator[tuple[int, list[str]]]:
+    """Overlapping runs of words with the place of their first; one run if there are few."""
+    for start in range(0, max(len(words) - STATEMENT_WORDS // 2, 1), STATEMENT_WORDS // 2):
+        yield start, words[start : start + STATEMENT_WORDS]
+
+
+def _extent(window: list[str], template: frozenset[str]) -> tuple[int, int]:
+    """First and last word of the longest stretch that follows the template with at most ``WORDS_APART`` other words between."""
+    best = first = last = None
+    for i, pair in enumerate(zip(window, window[1:])):
+        if " ".join(pair) in template:
+            first = i if last is None or i - last > WORDS_APART else first
+            last = i + 1
+            best = (first, last) if best is None or last - first > best[1] - best[0] else best
+    return best or (0, 0)
+
+
+def _wrapped(paragraph: str, model: LicenceModel) -> Iterator[tuple[int, int, str, float]]:
+    """Statements that run over line ends."""
+    lines = [_WORDS.findall(line) for line in _lowered(paragraph).split("\n")]
+    words = [w for line in lines for w in line]
+    number = [i for i, line in enumerate(lines) for _ in line]
+    places = None
+    for start, window in _windows(words):
+        if not window or number[start] == number[start + len(window) - 1]:
+            continue
+        for family, chance, template in classify(set(grams_of(window)), model):
+            low, high = _extent(window, template)
+            # The stretch alone must name the family too, not words scattered over the lines around it.
+            if high and _confirming(family, set(grams_of(window[low : high + 1]))):
+                places = places or [m.span() for m in _WORDS.finditer(_lowered(paragraph))]
+                yield places[start + low][0], places[start + high][1], family, chance
+
+
 def scan_text(text: str, model: LicenceModel) -> list[tuple[int, int, str, float]]:
     """``start, end, family, probability`` of each licence statement of a text.
 
-    A statement is a line; long lines are read in overlapping windows of words,
-    and overlapping windows of one family are one statement.
+    A statement is a line, a stretch of a long line, or a stretch over the ends
+    of adjacent lines.  Overlapping finds of one family are one statement.
     """
     found = []
     for match in _LINES.finditer(text):
         words = _WORDS.findall(match[0].lower())
-        open_spans: dict[str, tuple[int, int, float]] = {}
         places = None
-        for start in range(0, max(len(words) - STATEMENT_WORDS // 2, 1), STATEMENT_WORDS // 2):
-            window = words[start : start + STATEMENT_WORDS]
-            if not _could_match({*window, *map(" ".join, zip(window, window[1:]))}):
-                continue
-            for family, chance in classify_all(" ".join(window), model):
+        for start, window in _windows(words):
+            for family, chance, _ in classify(set(grams_of(window)), model):
                 low, high = match.span()
                 if len(words) > STATEMENT_WORDS:
                     places = places or [m.span() for m in _WORDS.finditer(_lowered(match[0]))]
                     low, high = low + places[start][0], low + places[start + len(window) - 1][1]
-                before = open_spans.get(family)
-                if before and low < before[1]:
-                    low, chance = before[0], max(chance, before[2])
-                elif before:
-                    found.append((before[0], before[1], family, before[2]))
-                open_spans[family] = (low, high, chance)
-        found += [(low, high, family, chance) for family, (low, high, chance) in open_spans.items()]
-    return sorted(found)
+                found.append((low, high, family, chance))
+    for match in _PARAGRAPHS.finditer(text):
+        found += [(match.start() + low, match.start() + high, family, chance) for low, high, family, chance in _wrapped(match[0], model)]
+    merged: list[tuple[int, int, str, float]] = []
+    latest: dict[str, int] = {}
+    for low, high, family, chance in sorted(found):
+        at = latest.get(family)
+        if at is not None and low < merged[at][1]:
+            merged[at] = (merged[at][0], max(high, merged[at][1]), family, max(chance, merged[at][3]))
+        else:
+            latest[family] = len(merged)
+            merged.append((low, high, family, chance))
+    return merged
 
 
 def scan(documents: DataFrame, model: LicenceModel) -> DataFrame:
