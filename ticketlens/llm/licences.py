@@ -163,11 +163,33 @@ def train(documents: DataFrame, passages: int = PASSAGES) -> LicenceModel:
 _TEMPLATE_GRAMS = {family: [frozenset(grams(t)) for t in templates] for family, templates in TEMPLATES.items()}
 
 
+def _by_pair() -> dict[str, list[frozenset[str]]]:
+    """The n-grams of the templates that hold each word pair."""
+    holders: dict[str, list[frozenset[str]]] = {}
+    for own in (own for templates in _TEMPLATE_GRAMS.values() for own in templates):
+        for pair in (g for g in own if " " in g):
+            holders.setdefault(pair, []).append(own)
+    return holders
+
+
+_HOLDERS = _by_pair()
+_PAIRS = frozenset(_HOLDERS)
+
+
+def _resembles(found: set[str], own: frozenset[str]) -> bool:
+    """Whether a statement shares enough words and word pairs with a template, one pair at least."""
+    shared = own & found
+    return len(shared) >= max(LEAST_OVERLAP * len(own), min(LEAST_SHARED, len(own))) and not _PAIRS.isdisjoint(shared)
+
+
 def _confirming(family: str, found: set[str]) -> list[frozenset[str]]:
-    """N-grams of the templates of the family that share enough words and word pairs with a statement, the likest first."""
-    shared = [(len(own & found), own) for own in _TEMPLATE_GRAMS[family]]
-    enough = [(n, own) for n, own in shared if n >= max(LEAST_OVERLAP * len(own), min(LEAST_SHARED, len(own)))]
-    return [own for _, own in sorted(enough, key=lambda pair: -pair[0])]
+    """N-grams of the templates of the family that a statement resembles, the likest first."""
+    return sorted((own for own in _TEMPLATE_GRAMS[family] if _resembles(found, own)), key=lambda own: -len(own & found))
+
+
+def _resembles_any(found: set[str]) -> bool:
+    """Whether a template of any family could confirm a statement; where none can, its family is unknown anyway."""
+    return any(_resembles(found, own) for pair in found & _PAIRS for own in _HOLDERS[pair])
 
 
 def classify(found: set[str], model: LicenceModel) -> list[tuple[str, float, frozenset[str]]]:
@@ -176,6 +198,8 @@ def classify(found: set[str], model: LicenceModel) -> list[tuple[str, float, fro
     Empty if the classifier takes the statement for unknown or no template confirms it.
     """
     named: list[tuple[str, float, frozenset[str]]] = []
+    if not _resembles_any(found):
+        return named
     while known := sorted(model.vocabulary[g] for g in found if g in model.vocabulary):
         chances = _softmax((model.bias + model.weights[known].sum(axis=0) / np.sqrt(len(known))) / model.temperature)
         best = int(chances.argmax())
