@@ -7,6 +7,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -279,6 +280,14 @@ def test_notices_in_short_lines_are_whole_statements(licence_model):
         assert found == family and " ".join(text[start:end].replace("#", " ").split()) == notice.rstrip(".")
 
 
+@pytest.mark.parametrize("filler", ["a b ", "..", "- "])
+def test_time_to_scan_a_long_line_grows_with_its_length(licence_model, filler):
+    notice = "Released under the MIT License."
+    began = time.process_time()
+    found = licences.scan_text(f"{notice}\n\n{filler * 200_000}", licence_model)
+    assert [family for _, _, family, _ in found] == ["mit"] and time.process_time() - began < 20
+
+
 def test_archives_store_equal_pages_once(spark, tmp_path):
     bodies = ["same", "same", None, "", "a\r\n\r\nb", "é", "same"]
     pages = spark.createDataFrame([(i, f"http://x/{i}" if i else None, b) for i, b in enumerate(bodies)], "page_id long, url string, html string")

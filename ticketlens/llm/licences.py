@@ -90,10 +90,10 @@ LEAST_SHARED = 5
 STATEMENT_WORDS = 40
 #: Other words that may stand within a stretch that follows a template.
 WORDS_APART = 3
-_WORDS = re.compile(r"[a-z0-9.+-]*[a-z0-9]")
+_WORDS = re.compile(r"(?<![a-z0-9.+-])[a-z0-9.+-]*[a-z0-9]")
 _LINES = re.compile(r"[^\n]+")
-#: Adjacent lines without an empty one between them.
-_PARAGRAPHS = re.compile(r"[^\n]+(?:\n[^\n]+)+")
+#: Adjacent lines without an empty one between them.  Tried at line starts only, so a long line is read once.
+_PARAGRAPHS = re.compile(r"^[^\n]+(?:\n[^\n]+)+", re.MULTILINE)
 
 
 @dataclass(frozen=True)
