@@ -236,6 +236,26 @@ def test_licences_in_held_out_wording(spark):
     assert text[found[0].start : found[0].end] == "Released under the MIT License."
 
 
+def test_search_of_many_queries_takes_little_time_for_each():
+    rng = np.random.default_rng(5)
+    terms, docs = 600, 1280
+    held = rng.random((terms, docs)) < 0.3
+    shard = {"docs": np.arange(docs), "lengths": held.sum(axis=0), "terms": np.arange(terms), "starts": np.r_[0, np.cumsum(held.sum(axis=1))[:-1]],
+             "places": np.nonzero(held)[1], "counts": np.ones(held.sum(), np.int32)}
+    queries = [(q, np.arange(terms, dtype=np.uint64), rng.random(terms)) for q in range(400)]
+    best, began = {}, time.process_time()
+    search.search_shard(shard, queries, 180.0, best)
+    took, norm = time.process_time() - began, search.K1 * (1 - search.B + search.B * shard["lengths"] / 180)
+    for q, _, weights in queries:
+        scores = np.round(weights @ (held * (search.K1 + 1) / (1 + norm)), 9)
+        assert best[q][0].tolist() == np.lexsort((np.arange(docs), -scores))[:10].tolist()
+    # Reading every posting again for each query takes several times as long as one pass over the postings.
+    began = time.process_time()
+    for _ in queries:
+        np.bincount(shard["places"], np.repeat(weights, held.sum(axis=1)), docs)
+    assert took < 2 * (time.process_time() - began)
+
+
 @pytest.mark.parametrize("line, family", [
     ("All rights reserved.", "proprietary"), ("Licensed under CC BY-NC 4.0.", "creative-commons"), ("Released under the MIT License.", "mit"),
     ("Licensed under the Apache License, Version 2.0.", "apache"),

@@ -4,7 +4,8 @@ Documents are indexed in shards of bounded size.  A shard keeps, for each term,
 its postings (document and term frequency) and the largest BM25 factor within
 each block of ``BLOCK`` neighbouring documents.  For a query, the block maxima
 of its terms add up to a bound for every block.  Blocks are scored in the order
-of their bounds until the next bound cannot reach the current k-th score.
+of their bounds until the next bound cannot reach the current k-th score.  Many
+queries visit a block together, as products of matrices over the common terms.
 
 Queries go through in rounds of bounded size.  Term weights use document
 frequencies of the whole collection, so shard results merge exactly.
@@ -25,6 +26,10 @@ from ticketlens.session import checkpoint_dir
 K1, B = 1.2, 0.75
 TOP = 10
 BLOCK = 64
+#: A term is common in a shard if one in so many documents holds it; this bounds the table of factors by the number of postings.
+COMMON = 16
+#: Queries are scored together up to so many scores or weights.
+BATCH_CELLS = 1 << 20
 #: Characters of documents in one shard, and of queries answered in one round.
 SHARD_CHARS = 1 << 22
 ROUND_CHARS = 1 << 24
@@ -59,6 +64,12 @@ def build_index(documents: DataFrame) -> DataFrame:
 Best = dict[int, tuple[np.ndarray, np.ndarray]]
 
 
+def _postings(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its end, one run after the other."""
+    length = ends - starts
+    return np.repeat(starts - np.cumsum(length) + length, length) + np.arange(length.sum())
+
+
 def search_shard(shard: pd.Series, queries: list[tuple[int, np.ndarray, np.ndarray]], mean_length: float, best: Best,
                  top: int = TOP) -> None:
     """Update ``best``, the ids and scores found so far for each ``(query, terms, weights)``, with one shard.
@@ -66,52 +77,67 @@ def search_shard(shard: pd.Series, queries: list[tuple[int, np.ndarray, np.ndarr
     The k-th score of earlier shards already rules out most blocks of this one.
     """
     docs, places, counts = shard["docs"], shard["places"], shard["counts"]
+    if not len(places):
+        return
     norm = K1 * (1 - B + B * shard["lengths"] / mean_length)
     factors = counts * (K1 + 1) / (counts + norm[places])
-    terms, starts = shard["terms"].view(np.uint64), np.r_[shard["starts"], len(places)]
+    terms, starts = shard["terms"].view(np.uint64), np.r_[shard["starts"], len(places)].astype(np.int64)
     blocks = -(-len(docs) // BLOCK)
-    # The largest factor of each run of postings with the same term and block.
-    block_of = places // BLOCK
-    opens = np.ones(len(places), bool)
-    opens[1:] = block_of[1:] != block_of[:-1]
-    opens[starts[:-1]] = True
-    runs = np.flatnonzero(opens)
-    run_block, run_max = block_of[runs], np.maximum.reduceat(factors, runs) if len(runs) else factors
-    run_of_term = np.r_[np.searchsorted(runs, starts[:-1]), len(runs)]
-    run_ends = np.r_[runs[1:], len(places)]
-    for query, wanted, weights in queries:
-        at = np.searchsorted(terms, wanted)
-        known = np.flatnonzero((at < len(terms)) & (terms[np.minimum(at, len(terms) - 1)] == wanted)) if len(terms) else []
-        if not len(known):
-            continue
-        at, weights = at[known], weights[known]
-        size = run_of_term[at + 1] - run_of_term[at]
-        run = np.repeat(run_of_term[at] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        weight = np.repeat(weights, size)
-        bound = np.bincount(run_block[run], weight * run_max[run], blocks)
-        order = np.argsort(run_block[run], kind="stable")
-        run, weight = run[order], weight[order]
-        limits = np.searchsorted(run_block[run], np.arange(blocks + 1))
-        best_docs, best_scores = best.get(query, (np.empty(0, np.int64), np.empty(0)))
-        visit = np.argsort(-bound, kind="stable")
-        step = 4
-        while len(visit):
-            least = best_scores[-1] if len(best_scores) == top else 0.0
-            # Blocks that could only tie are visited too, as ties go to the smaller id; rounding must not hide one.
-            chosen = [b for b in visit[:step] if bound[b] > 0 and bound[b] >= least * (1 - 1e-9)]
-            if not chosen:
-                break
-            visit = visit[step:]
-            inside = np.concatenate([np.arange(limits[b], limits[b + 1]) for b in chosen])
-            begin, length = runs[run[inside]], run_ends[run[inside]] - runs[run[inside]]
-            posting = np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
-            scores = np.bincount(places[posting], np.repeat(weight[inside], length) * factors[posting], len(docs))
-            hit = np.flatnonzero(scores)
-            all_docs, all_scores = np.r_[best_docs, docs[hit]], np.round(np.r_[best_scores, scores[hit]], 9)
+    # Terms that many documents hold have a column of factors; of others only the postings are read.
+    common = np.flatnonzero(np.diff(starts) * COMMON >= blocks * BLOCK)
+    column = np.full(len(terms), -1)
+    column[common] = np.arange(len(common))
+    posting = _postings(starts[common], starts[common + 1])
+    table = np.zeros((blocks * BLOCK, len(common)))
+    table[places[posting], np.repeat(np.arange(len(common)), np.diff(starts)[common])] = factors[posting]
+    table = table.reshape(blocks, BLOCK, len(common))
+    largest = table.max(axis=1)
+    size = max(1, BATCH_CELLS // max(blocks * BLOCK, len(common)))
+    for first in range(0, len(queries), size):
+        batch = queries[first : first + size]
+        wanted, weights = (np.concatenate([q[i] for q in batch]) for i in (1, 2))
+        owner = np.repeat(np.arange(len(batch)), [len(q[1]) for q in batch])
+        at = np.minimum(np.searchsorted(terms, wanted), len(terms) - 1)
+        known = terms[at] == wanted
+        at, weights, owner = at[known], weights[known], owner[known]
+        often = column[at] >= 0
+        asked = np.zeros((len(batch), len(common)))
+        asked[owner[often], column[at[often]]] = weights[often]
+        at, weights, owner = at[~often], weights[~often], owner[~often]
+        posting, length = _postings(starts[at], starts[at + 1]), starts[at + 1] - starts[at]
+        rare = np.bincount(np.repeat(owner, length) * (blocks * BLOCK) + places[posting], np.repeat(weights, length) * factors[posting],
+                           len(batch) * blocks * BLOCK).reshape(len(batch), blocks, BLOCK)
+        _visit([q[0] for q in batch], docs, table, asked, rare, asked @ largest.T + rare.max(axis=2), best, top)
+
+
+def _visit(names: list[int], docs: np.ndarray, table: np.ndarray, asked: np.ndarray, rare: np.ndarray, bound: np.ndarray, best: Best,
+           top: int) -> None:
+    """Score the blocks of a shard for some queries, each in the order of its bounds, while a block can reach the k-th score."""
+    place = np.argsort(np.argsort(-bound, axis=1, kind="stable"), axis=1)
+    none = np.empty(0, np.int64), np.empty(0)
+    done, step = 0, 4
+    while done < bound.shape[1]:
+        least = np.array([scores[-1] if len(scores) == top else 0.0 for _, scores in (best.get(q, none) for q in names)])
+        # Blocks that could only tie are visited too, as ties go to the smaller id; rounding must not hide one.
+        able = (bound > 0) & (bound >= least[:, None] * (1 - 1e-9)) & (place >= done)
+        chosen = able & (place < done + step)
+        if not chosen.any():
+            break
+        hits = []
+        for block in np.flatnonzero(chosen.any(axis=0)):
+            rows = np.flatnonzero(chosen[:, block])
+            scores = np.round(asked[rows] @ table[block].T + rare[rows, block], 9)
+            row, doc = np.nonzero((scores > 0) & (scores >= least[rows, None]))
+            hits.append((rows[row], doc + block * BLOCK, scores[row, doc]))
+        owner, found, scores = (np.concatenate(x) for x in zip(*hits))
+        order = np.argsort(owner, kind="stable")
+        found, scores, limits = docs[found[order]], scores[order], np.searchsorted(owner[order], np.arange(len(names) + 1))
+        for i in np.flatnonzero(np.diff(limits)):
+            old = best.get(names[i], none)
+            all_docs, all_scores = np.r_[old[0], found[limits[i] : limits[i + 1]]], np.r_[old[1], scores[limits[i] : limits[i + 1]]]
             keep = np.lexsort((all_docs, -all_scores))[:top]
-            best_docs, best_scores = all_docs[keep], all_scores[keep]
-            step = min(step * 2, 64)
-        best[query] = best_docs, best_scores
+            best[names[i]] = all_docs[keep], all_scores[keep]
+        done, step = done + step, min(step * 2, 64)
 
 
 def _query_rounds(queries: DataFrame) -> list[DataFrame]:
