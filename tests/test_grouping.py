@@ -38,6 +38,14 @@ def test_rows_to_train_trees_on_are_bounded(spark):
     assert large.count() < 1.3 * small.count() < 30_000
 
 
+def test_partitions_of_whole_tables_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "_SPREAD_ROWS", 1000)
+    monkeypatch.setattr(tasks, "_MOST_ROWS_PER_TASK", 500)
+    monkeypatch.setattr(tasks, "_ROWS_PER_TASK", 100)
+    vectors = _prepared(spark, 20_000, {"logistic"})["logistic"].vectors
+    assert vectors.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1000
+
+
 def test_model_of_grouped_rows_reproduces_its_metrics(spark, tmp_path):
     spec = _task(30_000)
     result = train_task(spark, "", spec, models_root=str(tmp_path))
