@@ -96,6 +96,16 @@ def test_frequency_encoding_is_part_of_the_stage(spark, levels):
     assert found == pytest.approx([1 / levels, 0, 0])
 
 
+def test_shares_are_found_among_few_values_however_many_there_are(spark):
+    # Made-up categories, some with characters that need escaping.
+    rows = spark.range(5000).select(F.concat(F.lit("it's \\ \"é\n"), "id").alias("value"), F.col("id").cast("double").alias("number"))
+    values = [tuple(r) for r in rows.select("*", F.xxhash64("value")).collect()]
+    lookup = features._lookup("value", values)
+    searched = lookup.removeprefix("try_element_at(").removesuffix(", value)")
+    assert rows.selectExpr(f"max(size({searched}))").first()[0] < 15
+    assert rows.where(f"{lookup} is distinct from number").isEmpty()
+
+
 def test_gaps_take_training_values(spark):
     train = spark.createDataFrame([("a", 0.0), ("a", 100.0), ("b", None)], "ci_cat string, closure_hours double")
     stage = features.fit_frequency_scaled(train, ["ci_cat"], ["closure_hours"]).stage
