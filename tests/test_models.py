@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import OneVsRestModel
 from pyspark.sql import functions as F
 
-from ticketlens.learn import features, learners
+from ticketlens.learn import features, learners, tasks
 from ticketlens.learn.registry import Candidate, ModelRegistry
 from ticketlens.learn.tasks import LearnerSpec, TaskSpec, scored, task_rows, train_task
 from ticketlens.operators.metrics import binary_metrics
@@ -167,6 +167,14 @@ def test_forest_of_first_trees(spark):
     assert first.where("first != all").isEmpty()
 
 
+def test_forest_that_remembers_places_grows_the_same_trees(spark):
+    plain, remembering = learners.forest(), tasks._remembering(learners.forest(), 400, 6)
+    assert remembering.getCacheNodeIds() and not tasks._remembering(learners.forest(), 10**9, 6).getCacheNodeIds()
+    trees = [[t.toDebugString.split("\n", 1)[1] for t in learners.fit(f, _noisy(spark, 3), {"numTrees": 6, "maxDepth": 4}).trees]
+             for f in (plain, remembering)]
+    assert trees[0] == trees[1]
+
+
 def test_probabilities_add_up_and_agree_with_the_prediction(spark):
     rows = _noisy(spark, 3)
     model = learners.fit(learners.one_vs_rest(learners.boosted()), rows, {"maxIter": 3, "maxDepth": 2})
