@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from ticketlens.learn import grouping, learners, tasks
+from ticketlens.learn import features, grouping, learners, tasks
 from ticketlens.learn.tasks import LearnerSpec, TaskSpec, train_task
 from ticketlens.operators.metrics import binary_metrics, macro_metrics
 
@@ -38,6 +38,41 @@ def test_rows_to_train_trees_on_are_bounded(spark):
     assert large.count() < 1.3 * small.count() < 30_000
 
 
+def test_only_one_of_many_equal_tickets_is_encoded(spark, monkeypatch):
+    encoded = []
+
+    class Watched:
+        """Notes how many rows have all their features made."""
+
+        def __init__(self, stage):
+            self.stage = stage
+
+        def transform(self, rows):
+            if "n" in rows.columns:
+                encoded.append(rows.count())
+            return self.stage.transform(rows)
+
+    spec = _task(30_000)
+    rows = tasks.task_rows(spec, spark, "").withColumn("fold", (F.col("number_cnt") % 3).cast("int"))
+    feats = tasks.fit_features(spec, rows)
+    feats.stage = Watched(feats.stage)
+    monkeypatch.setattr(tasks, "_vectors", lambda rows, keys, *_: rows)
+    vectors = tasks._prepare(spec, feats, rows, 30_000, {"forest"})["forest"]
+    assert len(encoded) == 1 and encoded[0] < 5000
+    assert vectors.agg(F.sum("rows")).first()[0] == 30_000
+
+
+@pytest.mark.parametrize("gaps", [False, True])
+def test_dummies_have_mean_0_and_deviation_1(spark, gaps):
+    level = F.when(F.col("id") % 5 > (0 if gaps else -1), F.concat(F.lit("it's "), F.col("id") % 7 % 4))
+    rows = spark.range(500).select(level.alias("ci_cat"), level.alias("kb_number"), F.col("id").cast("double").alias("x"))
+    fitted = features.fit_one_hot_scaled(rows, ["ci_cat", "kb_number"], ["x"])
+    found = fitted.stage.transform(rows)
+    assert len(fitted.feature_cols) == 7
+    for c in fitted.feature_cols:
+        assert tuple(found.agg(F.avg(c), F.stddev_pop(c)).first()) == pytest.approx((0, 1))
+
+
 def test_partitions_of_whole_tables_are_bounded(spark, monkeypatch):
     monkeypatch.setattr(tasks, "_SPREAD_ROWS", 1000)
     monkeypatch.setattr(tasks, "_MOST_ROWS_PER_TASK", 500)
